@@ -48,11 +48,18 @@ def items_of_purchase(spark: SparkSession, root: str, purchase_id: int = 1) -> D
 
 def tenant_scan(spark: SparkSession, root: str, user_id: str | None = None,
                 filters: Mapping[str, Any] | None = None) -> DataFrame:
-    """One user's purchases with ``store_id = 1``; the user defaults to the first user id."""
+    """One user's purchases with ``store_id = 1``.
+
+    The user defaults to the one with most headers (ties by lowest id): a
+    single value found by an aggregate, the only thing brought to the driver.
+    """
     purchases = tables.purchases(spark, root)
     if user_id is None:
-        first = purchases.where(F.col("user_id").isNotNull()).agg(F.min("user_id")).first()
-        user_id = first[0] if first else None
+        busiest = (
+            purchases.where(F.col("user_id").isNotNull()).groupBy("user_id").count()
+            .orderBy(F.col("count").desc(), F.col("user_id")).select("user_id").first()
+        )
+        user_id = busiest[0] if busiest else None
     return selection.tenant_scan(purchases, user_id, {"store_id": 1} if filters is None else filters)
 
 
