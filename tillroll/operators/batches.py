@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.functions.money import discount_or_zero, net_paid
 from tillroll.operators.quality import manual_items
-from tillroll.operators.receipts import parsed_blocks, receipt_text
+from tillroll.operators.receipts import receipt_status, receipt_text
 
 RECEIPT = "receipt"
 MANUAL = "manual"
@@ -31,30 +31,27 @@ def distinct_manifest(manifest: DataFrame, origin: str | None = None) -> DataFra
     return rows.dropDuplicates(["source_key"])
 
 
-def receipt_outcomes(manifest: DataFrame, pages: DataFrame) -> DataFrame:
-    """Per receipt key of the manifest: its parsed blocks and receipt status.
+def receipt_texts(manifest: DataFrame, pages: DataFrame) -> DataFrame:
+    """Texts of the receipts named in the manifest; other pages are never assembled."""
+    keys = distinct_manifest(manifest, RECEIPT).select(F.col("source_key").alias("receipt_id"))
+    return receipt_text(pages.join(keys, "receipt_id", "left_semi"))
 
-    Only pages of receipts named in the manifest are assembled. ``has_pages``
-    tells a receipt whose pages never arrived from one that has pages.
+
+def receipt_outcomes(manifest: DataFrame, pages: DataFrame, texts: DataFrame | None = None,
+                     items: DataFrame | None = None) -> DataFrame:
+    """Per receipt key of the manifest: its receipt status, block count and total.
+
+    ``has_pages`` tells a receipt whose pages never arrived from one that has
+    pages. ``texts`` and ``items`` may carry receipts already assembled and parsed.
     """
     keys = distinct_manifest(manifest, RECEIPT)
-    wanted = pages.join(keys.select(F.col("source_key").alias("receipt_id")), "receipt_id", "left_semi")
-    parsed = parsed_blocks(receipt_text(wanted))
-    blocks = F.col("blocks")
-    bad = F.exists(blocks, lambda b: b["quantity"].isNull() | b["unit_price"].isNull() | b["line_total"].isNull())
-    total = F.aggregate(blocks, F.lit(0).cast(schemas.SUM_MONEY),
-                        lambda acc, b: (acc + b["line_total"]).cast(schemas.SUM_MONEY))
-    n = F.coalesce(F.size(blocks), F.lit(0)).cast("bigint")
-    receipt = (
-        F.when(F.col("text").isNull(), "unreadable").when(bad, "bad_number").when(n == 0, "no_items").otherwise("ok")
-    )
-    outcome = parsed.select(
+    status = receipt_status(receipt_texts(manifest, pages) if texts is None else texts, items)
+    outcome = status.select(
         F.col("receipt_id").alias("source_key"),
         F.lit(True).alias("has_pages"),
-        receipt.alias("receipt_status"),
-        n.alias("items"),
-        F.when(receipt == "ok", total.cast(schemas.MONEY)).alias("items_total"),
-        "blocks",
+        F.col("status").alias("receipt_status"),
+        "items",
+        F.col("gross_total").alias("items_total"),
     )
     return keys.join(outcome, "source_key", "left")
 

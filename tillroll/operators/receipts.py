@@ -52,68 +52,62 @@ def receipt_text(pages: DataFrame) -> DataFrame:
     )
 
 
-def parsed_blocks(texts: DataFrame) -> DataFrame:
-    """Each readable receipt with its item blocks parsed into an ordered array.
+def receipt_items(texts: DataFrame) -> DataFrame:
+    """Every item block of each readable receipt, numbered from 1 as ``line_no``.
 
-    The text is scanned once for whole blocks; each short block is then split
-    into its fields. Item rows and receipt status both derive from this array,
-    so neither needs a second pass over the text nor a shuffle.
+    The text is scanned once for whole blocks, which are exploded into rows;
+    each short block is then split into its fields by plain column
+    expressions, which stay inside whole-stage code generation. Description
+    and code are stripped of surrounding Unicode whitespace. A number that is
+    not digits with at most one dot after commas become dots, or that does not
+    fit its column, is null; extra decimals round half up.
     """
-
-    def group(block, i):
-        return F.regexp_extract(block, ITEM_BLOCK_PATTERN, i)
-
-    def parse(block):
-        return F.struct(
-            strip_text(group(block, 2)).alias("code"),
-            strip_text(group(block, 1)).alias("description"),
-            decimal_comma(group(block, 3), schemas.QUANTITY).alias("quantity"),
-            group(block, 4).alias("unit"),
-            decimal_comma(group(block, 5), schemas.PRICE).alias("unit_price"),
-            decimal_comma(group(block, 6), schemas.MONEY).alias("line_total"),
-        )
-
     found = F.regexp_extract_all("text", F.lit(ITEM_BLOCK_PATTERN), F.lit(0))
-    return texts.select("receipt_id", "text", F.when(F.col("text").isNotNull(), F.transform(found, parse)).alias("blocks"))
+    blocks = texts.where(F.col("text").isNotNull()).select("receipt_id", F.posexplode(found).alias("pos", "block"))
 
+    def group(i):
+        return F.regexp_extract("block", ITEM_BLOCK_PATTERN, i)
 
-def receipt_items(texts: DataFrame) -> DataFrame:
-    """Every item block of each readable receipt, numbered from 1 as ``line_no``.
-
-    Description and code are stripped of surrounding Unicode whitespace. A
-    number that is not digits with at most one dot after commas become dots,
-    or that does not fit its column, is null; extra decimals round half up.
-    """
-    exploded = parsed_blocks(texts).select("receipt_id", F.posexplode("blocks").alias("pos", "b"))
-    return exploded.select(
+    return blocks.select(
         "receipt_id",
         (F.col("pos") + 1).cast("int").alias("line_no"),
-        *[F.col("b")[name].alias(name) for name in ("code", "description", "quantity", "unit", "unit_price", "line_total")],
+        strip_text(group(2)).alias("code"),
+        strip_text(group(1)).alias("description"),
+        decimal_comma(group(3), schemas.QUANTITY).alias("quantity"),
+        group(4).alias("unit"),
+        decimal_comma(group(5), schemas.PRICE).alias("unit_price"),
+        decimal_comma(group(6), schemas.MONEY).alias("line_total"),
     )
 
 
-def receipt_status(texts: DataFrame) -> DataFrame:
+def receipt_status(texts: DataFrame, items: DataFrame | None = None) -> DataFrame:
     """Classify each receipt: ``unreadable``, ``bad_number``, ``no_items`` or ``ok``.
 
     One bad number rejects the whole receipt while the others are still
     classified. The gross is the sum of the printed line totals of an ok
-    receipt; it is never checked against quantity times price.
+    receipt; it is never checked against quantity times price. ``texts`` comes
+    out of an aggregation by receipt, so the per-receipt item counts and the
+    join back to the texts reuse its partitioning instead of shuffling again.
     """
-    parsed = parsed_blocks(texts)
-    blocks = F.col("blocks")
-    bad = F.exists(blocks, lambda b: b["quantity"].isNull() | b["unit_price"].isNull() | b["line_total"].isNull())
-    total = F.aggregate(blocks, F.lit(0).cast(schemas.SUM_MONEY),
-                        lambda acc, b: (acc + b["line_total"]).cast(schemas.SUM_MONEY))
-    n = F.coalesce(F.size(blocks), F.lit(0)).cast("bigint")
+    items = receipt_items(texts) if items is None else items
+    bad_number = F.col("quantity").isNull() | F.col("unit_price").isNull() | F.col("line_total").isNull()
+    per_receipt = items.groupBy("receipt_id").agg(
+        F.count(F.lit(1)).alias("blocks"),
+        F.count_if(bad_number).alias("bad_numbers"),
+        F.sum("line_total").alias("total"),
+    )
+    joined = texts.select("receipt_id", F.col("text").isNull().alias("unreadable")).join(
+        per_receipt, "receipt_id", "left")
+    blocks = F.coalesce(F.col("blocks"), F.lit(0).cast("bigint"))
     status = (
-        F.when(F.col("text").isNull(), "unreadable")
-        .when(bad, "bad_number")
-        .when(n == 0, "no_items")
+        F.when(F.col("unreadable"), "unreadable")
+        .when(F.col("bad_numbers") > 0, "bad_number")
+        .when(blocks == 0, "no_items")
         .otherwise("ok")
     )
-    return parsed.select(
+    return joined.select(
         "receipt_id",
         status.alias("status"),
-        n.alias("items"),
-        F.when(status == "ok", total.cast(schemas.MONEY)).alias("gross_total"),
+        blocks.alias("items"),
+        F.when(status == "ok", F.col("total").cast(schemas.MONEY)).alias("gross_total"),
     )

@@ -34,6 +34,7 @@ from tillroll.functions.ids import DERIVED_ID_FLOOR, stable_id
 from tillroll.functions.money import discount_or_zero, net_paid
 from tillroll.operators import batches
 from tillroll.operators.quality import manual_items
+from tillroll.operators.receipts import receipt_items
 from tillroll.session import new_run_dir
 from tillroll.sources import sinks, tables
 
@@ -90,14 +91,16 @@ def _finish_plan(decided: DataFrame) -> DataFrame:
     ).drop("discount").withColumnRenamed("discount_out", "discount")
 
 
-def plan_receipts(manifest: DataFrame, pages: DataFrame) -> DataFrame:
+def plan_receipts(manifest: DataFrame, pages: DataFrame, texts: DataFrame | None = None,
+                  items: DataFrame | None = None) -> DataFrame:
     """Status, items and money of every receipt key in the manifest.
 
     The first rule that applies: no user, no pages, the receipt's own status
     (unreadable, bad_number, no_items), a discount below 0 or above the gross,
-    else loaded.
+    else loaded. ``texts`` and ``items`` may carry receipts already assembled
+    and parsed.
     """
-    outcome = batches.receipt_outcomes(manifest, pages)
+    outcome = batches.receipt_outcomes(manifest, pages, texts, items)
     discount = discount_or_zero("discount")
     status = (
         F.when(F.col("user_id").isNull(), "no_user")
@@ -107,7 +110,7 @@ def plan_receipts(manifest: DataFrame, pages: DataFrame) -> DataFrame:
         .otherwise(LOADED)
     )
     decided = outcome.select(
-        "source_key", "user_id", "store_id", "purchase_date", "discount", "submitted_at", "items_total", "blocks",
+        "source_key", "user_id", "store_id", "purchase_date", "discount", "submitted_at", "items_total",
         status.alias("status"),
         F.coalesce("items", F.lit(0).cast("bigint")).alias("items"),
     )
@@ -141,7 +144,7 @@ class PurchaseLoad:
     resume or inspect a load. Every step may be repeated safely.
     """
 
-    def __init__(self, spark: SparkSession, kind: str, plan: DataFrame, item_rows, target: Target,
+    def __init__(self, spark: SparkSession, kind: str, plan, item_rows, target: Target,
                  run_dir: str | None = None, rejected_lines: DataFrame | None = None):
         self.spark = spark
         self.kind = kind
@@ -161,8 +164,9 @@ class PurchaseLoad:
             # only the months the plan covers.
             existing = _derived_headers(self.spark, self.target).select(
                 "purchase_id", sinks.MONTH_COLUMN, F.lit(True).alias("header_exists"))
+            raw = self._raw_plan() if callable(self._raw_plan) else self._raw_plan
             planned = (
-                self._raw_plan.withColumn(sinks.MONTH_COLUMN, F.trunc("purchase_date", "month"))
+                raw.withColumn(sinks.MONTH_COLUMN, F.trunc("purchase_date", "month"))
                 .join(existing, ["purchase_id", sinks.MONTH_COLUMN], "left")
                 .withColumn("header_exists", F.coalesce("header_exists", F.lit(False)))
                 .drop(sinks.MONTH_COLUMN)
@@ -234,18 +238,31 @@ class PurchaseLoad:
         return self.result()
 
 
-def _receipt_item_rows(pending: DataFrame) -> DataFrame:
-    exploded = pending.select("purchase_id", "user_id", F.posexplode("blocks").alias("pos", "b"))
-    return exploded.select(
-        "purchase_id", "user_id", (F.col("pos") + 1).cast("int").alias("line_no"),
-        *[F.col("b")[c].alias(c) for c in ("code", "description", "quantity", "unit", "unit_price", "line_total")],
-    )
-
-
 def receipt_load(spark: SparkSession, manifest: DataFrame, pages: DataFrame, target: Target,
                  run_dir: str | None = None) -> PurchaseLoad:
-    """A load of the manifest's receipts from decoded pages into ``target``."""
-    return PurchaseLoad(spark, "receipt", plan_receipts(manifest, pages), _receipt_item_rows, target, run_dir)
+    """A load of the manifest's receipts from decoded pages into ``target``.
+
+    When planning, the manifest's receipts are assembled and parsed once into
+    the run folder; the plan and the item rows both read that copy.
+    """
+    load: PurchaseLoad
+
+    def plan() -> DataFrame:
+        texts = batches.receipt_texts(manifest, pages)
+        texts.select("receipt_id", "text").write.mode("overwrite").parquet(f"{load.run_dir}/texts")
+        texts = spark.read.parquet(f"{load.run_dir}/texts")
+        receipt_items(texts).write.mode("overwrite").parquet(f"{load.run_dir}/parsed_items")
+        return plan_receipts(manifest, pages, texts, parsed())
+
+    def parsed() -> DataFrame:
+        return spark.read.parquet(f"{load.run_dir}/parsed_items")
+
+    def rows(pending: DataFrame) -> DataFrame:
+        keys = pending.select(F.col("source_key").alias("receipt_id"), "purchase_id", "user_id")
+        return parsed().join(keys, "receipt_id").select("purchase_id", "user_id", *batches.ITEM_FIELDS)
+
+    load = PurchaseLoad(spark, "receipt", plan, rows, target, run_dir)
+    return load
 
 
 def manual_load(spark: SparkSession, manifest: DataFrame, entries: DataFrame, target: Target,
