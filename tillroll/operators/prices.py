@@ -53,9 +53,14 @@ def price_variation(stats: DataFrame) -> DataFrame:
 
 
 def item_price_summary(details: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The same statistics per description alone, merging codes, in description order."""
+    """The same statistics per description alone, merging codes, in description order.
+
+    With ``by`` the rows are only sorted within each partition: a global sort
+    of every user's summary would add a sampling job and a range shuffle that
+    no reader of per-user tables needs.
+    """
     stats = _price_stats(details, [*by, "description"])
-    return stats.orderBy(*by, "description")
+    return stats.sortWithinPartitions(*by, "description") if by else stats.orderBy("description")
 
 
 def _eligible(variation: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import forecast, prices, selection, spending
-from tillroll.operators.common import DateLike
+from tillroll.operators.common import STORE_BROADCAST_MAX_ROWS, DateLike, bounded_broadcast
 from tillroll.plans.reports import USER, YEAR_END, YEAR_START
 from tillroll.session import new_run_dir
 from tillroll.sources import tables
@@ -28,7 +28,8 @@ def reported_users(spark: SparkSession, root: str, start: DateLike = YEAR_START,
     purchases, stores = tables.purchases(spark, root), tables.stores(spark, root)
     details = selection.purchase_details(tables.purchase_items(spark, root), purchases, stores, start, end)
     names = selection.active_stores(stores, purchases, start, end).select(F.col("name").alias("store_name")).distinct()
-    kept = details.join(names, "store_name", "left_semi")
+    # The names come from the store directory, so their number is bounded by it.
+    kept = details.join(bounded_broadcast(names, STORE_BROADCAST_MAX_ROWS), "store_name", "left_semi")
     items = kept.groupBy("user_id").agg(F.count(F.lit(1)).alias("items"))
     headers = selection.purchases_in_period(purchases, start, end, ordered=False).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("headers"))

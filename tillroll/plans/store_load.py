@@ -17,7 +17,7 @@ from tillroll import schemas
 from tillroll.functions.ids import stable_id
 from tillroll.functions.text import strip_text
 from tillroll.operators.quality import store_error
-from tillroll.operators.stores import STRIPPED_FIELDS, new_stores
+from tillroll.operators.stores import new_stores, normalize_submissions
 from tillroll.session import new_run_dir
 from tillroll.sources import sinks, tables
 
@@ -51,11 +51,8 @@ def decide_submissions(submissions: DataFrame, directory: DataFrame) -> DataFram
         F.when(F.col("outcome") == "new", INSERTED),
         F.lit("duplicate"),
     )
-    normalised = {f: strip_text(f) for f in STRIPPED_FIELDS}
-    rows = decided.withColumn("outcome", outcome).withColumns(normalised)
-    return rows.withColumn(
-        "store_id", F.when(F.col("outcome") == INSERTED, stable_id("name", "city"))
-    ).withColumn("added_by", F.col("user_id"))
+    rows = normalize_submissions(decided.withColumn("outcome", outcome))
+    return rows.withColumn("store_id", F.when(F.col("outcome") == INSERTED, stable_id("name", "city")))
 
 
 def _check_new_ids(decisions: DataFrame, directory: DataFrame) -> None:
@@ -94,6 +91,22 @@ def append_inserted(spark: SparkSession, decided: DataFrame, directory: Director
     new_rows.write.mode("append").parquet(directory.added_path)
 
 
+def store_append(spark: SparkSession, records: DataFrame, directory: Directory) -> DataFrame:
+    """Append store records as given, without validation, and return them with their ids.
+
+    A record may be complete or carry only a name and a city; missing columns
+    are null. Ids come from the stripped (name, city), and a record whose id is
+    already in the directory is not appended again.
+    """
+    full = records.unionByName(spark.createDataFrame([], schemas.STORES).drop("store_id"), allowMissingColumns=True)
+    with_ids = full.withColumn("store_id", stable_id(strip_text("name"), strip_text("city"))).select(
+        *schemas.STORES.fieldNames())
+    known = directory.current(spark).select("store_id")
+    new_rows = with_ids.join(known, "store_id", "left_anti").dropDuplicates(["store_id"])
+    new_rows.write.mode("append").parquet(directory.added_path)
+    return with_ids
+
+
 def store_directory_load(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
     """Load ``root``'s store submissions against its store directory.
 
