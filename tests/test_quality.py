@@ -106,3 +106,19 @@ def test_discount_rules_differ_by_origin(spark):
     totals = {r.source_key: r for r in purchase_totals(manifest, pages, entries).collect()}
     assert totals["m"].net_paid == D("-5") and totals["r"].net_paid == D("-5") and totals["n"].net_paid == D("6")
     assert len(totals) == 3
+
+
+def test_numbering_spreads_a_hot_key(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tillroll.operators.common import number_within
+
+    # One key holds most rows; some rows are exact copies.
+    rows = [("hot", i % 97, f"d{i % 13}") for i in range(3000)] + [("cold", i, "x") for i in range(20)]
+    df = spark.createDataFrame(rows, "k string, n int, d string").repartition(5)
+    got = number_within(df, "k", ["n", "d"], "pos")
+    assert got.count() == len(rows)
+    w = Window.partitionBy("k").orderBy("n", "d")
+    expected = df.withColumn("pos", F.row_number().over(w))
+    assert sorted(got.select("k", "n", "d", "pos").collect()) == sorted(expected.collect())

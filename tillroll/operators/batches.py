@@ -7,11 +7,12 @@ the gross come from the receipt text or from the accepted typed-in lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.functions.money import discount_or_zero, net_paid
+from tillroll.operators.common import number_within
 from tillroll.operators.quality import manual_items
 from tillroll.operators.receipts import receipt_status, receipt_text
 
@@ -65,9 +66,10 @@ def accepted_manual_lines(manifest: DataFrame, entries: DataFrame) -> DataFrame:
     """
     keys = distinct_manifest(manifest, MANUAL).select("source_key")
     judged = manual_items(entries.join(keys, "source_key", "left_semi"))
-    accepted = judged.where(F.col("reject_reason").isNull())
-    order = Window.partitionBy("source_key").orderBy("line_no", "description", "quantity", "unit", "unit_price")
-    return accepted.withColumn("line_no", F.row_number().over(order).cast("int")).select("source_key", *ITEM_FIELDS)
+    accepted = judged.where(F.col("reject_reason").isNull()).withColumnRenamed("line_no", "typed_line_no")
+    numbered = number_within(accepted, "source_key", ["typed_line_no", "description", "quantity", "unit", "unit_price"],
+                             "line_no")
+    return numbered.select("source_key", *ITEM_FIELDS)
 
 
 def manual_outcomes(manifest: DataFrame, entries: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest store directory we are willing to ship to every executor. The
@@ -45,3 +45,29 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
 
 def by_cols(by: Sequence[str]) -> list[Column]:
     return [F.col(c) for c in by]
+
+
+def number_within(df: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
+    """Number rows 1..k within each ``key`` in ``order``, without one task per key.
+
+    A window partitioned by ``key`` would sort every row of a key in one task,
+    so a key holding a large share of all rows would stall the job. Instead the
+    rows are range-partitioned on (key, order), which spreads a large key over
+    several sorted partitions. Each partition's run of a key gets its offset
+    from a small aggregate of per-partition counts, and rows are numbered
+    within that run. Rows tied on every order column must be identical for the
+    numbering to be deterministic.
+    """
+    cols = [key, *order]
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    spread = (
+        df.repartitionByRange(parts, *cols).sortWithinPartitions(*cols)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+    )
+    runs = spread.groupBy(key, "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = runs.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    numbered = spread.join(offsets.select(key, "_pid", "_first", "_offset"), [key, "_pid"])
+    position = F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1
+    return numbered.withColumn(name, position.cast("int")).drop("_pid", "_mid", "_first", "_offset")

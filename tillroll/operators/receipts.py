@@ -64,19 +64,21 @@ def receipt_items(texts: DataFrame) -> DataFrame:
     """
     found = F.regexp_extract_all("text", F.lit(ITEM_BLOCK_PATTERN), F.lit(0))
     blocks = texts.where(F.col("text").isNotNull()).select("receipt_id", F.posexplode(found).alias("pos", "block"))
-
-    def group(i):
-        return F.regexp_extract("block", ITEM_BLOCK_PATTERN, i)
-
-    return blocks.select(
+    # Each field is cut out once here; parsing reads these columns, so no
+    # expression evaluates the block pattern twice for one field.
+    fields = blocks.select(
+        "receipt_id", "pos",
+        *[F.regexp_extract("block", ITEM_BLOCK_PATTERN, i).alias(f"g{i}") for i in range(1, 7)],
+    )
+    return fields.select(
         "receipt_id",
         (F.col("pos") + 1).cast("int").alias("line_no"),
-        strip_text(group(2)).alias("code"),
-        strip_text(group(1)).alias("description"),
-        decimal_comma(group(3), schemas.QUANTITY).alias("quantity"),
-        group(4).alias("unit"),
-        decimal_comma(group(5), schemas.PRICE).alias("unit_price"),
-        decimal_comma(group(6), schemas.MONEY).alias("line_total"),
+        strip_text("g2").alias("code"),
+        strip_text("g1").alias("description"),
+        decimal_comma("g3", schemas.QUANTITY).alias("quantity"),
+        F.col("g4").alias("unit"),
+        decimal_comma("g5", schemas.PRICE).alias("unit_price"),
+        decimal_comma("g6", schemas.MONEY).alias("line_total"),
     )
 
 

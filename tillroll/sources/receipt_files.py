@@ -11,9 +11,11 @@ pages are separated by form feeds.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +54,12 @@ def _decode_batches(decoder: Decoder):
 
 def receipt_file_scan(spark: SparkSession, folder: str, decoder: Decoder = form_feed_pages,
                       glob: str = "*") -> DataFrame:
-    """One row per decoded page of every matching file under ``folder``."""
+    """One row per decoded page of every matching file under ``folder``.
+
+    The decoding functions of this module are shipped to the Python workers by
+    value, so executors need not have the package installed.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     files = (
         spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
         .load(folder)
