@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 # broadcast below a few tens of megabytes.
 STORE_BROADCAST_MAX_ROWS = 500_000
 
+# Largest set of period headers (user, purchase, date, store name and city,
+# about 120 bytes a row) shipped to every executor for the item join. Beyond
+# it the join shuffles both sides on (user_id, purchase_id), where adaptive
+# execution splits any oversized partition.
+HEADER_BROADCAST_MAX_ROWS = 200_000
+
 DateLike = dt.date | str
 
 

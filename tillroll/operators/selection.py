@@ -9,7 +9,14 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.common import STORE_BROADCAST_MAX_ROWS, DateLike, as_date, bounded_broadcast, in_period
+from tillroll.operators.common import (
+    HEADER_BROADCAST_MAX_ROWS,
+    STORE_BROADCAST_MAX_ROWS,
+    DateLike,
+    as_date,
+    bounded_broadcast,
+    in_period,
+)
 
 DETAIL_COLUMNS = [
     "purchase_id", "user_id", "purchase_date", "line_no", "code", "description",
@@ -92,8 +99,10 @@ def purchase_details(items: DataFrame, purchases: DataFrame, stores: DataFrame,
     The period filter reaches the header scan, headers meet the (small, fixed)
     store directory through a broadcast join, which also keeps the store with
     most purchases from forming one hot shuffle partition, and items then join
-    their headers on (user_id, purchase_id). Items without a header in the
-    period, and headers with a missing or unknown store, give nothing.
+    their headers on (user_id, purchase_id): by broadcasting the headers when
+    the period holds few enough of them, else by a shuffle join. Items without
+    a header in the period, and headers with a missing or unknown store, give
+    nothing.
     """
     headers = (
         purchases.where(in_period("purchase_date", start, end))
@@ -101,6 +110,7 @@ def purchase_details(items: DataFrame, purchases: DataFrame, stores: DataFrame,
         .join(store_names(stores), "store_id")
         .drop("store_id")
     )
+    headers = bounded_broadcast(headers, HEADER_BROADCAST_MAX_ROWS)
     return items.join(headers, ["user_id", "purchase_id"]).select(*DETAIL_COLUMNS)
 
 
