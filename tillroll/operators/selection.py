@@ -200,6 +200,8 @@ def purchases_without_items(purchases: DataFrame, items: DataFrame) -> DataFrame
 def header_item_reconciliation(purchases: DataFrame, items: DataFrame) -> DataFrame:
     """Each header's stored gross total against the sum of its stored line totals.
 
+    A header without items has no difference and does not match.
+
     Items are summed per purchase before the join, so the shuffle carries one
     partial row per purchase and map task instead of every item.
     """
@@ -214,5 +216,5 @@ def header_item_reconciliation(purchases: DataFrame, items: DataFrame) -> DataFr
         F.coalesce(F.col("items"), F.lit(0).cast("bigint")).alias("items"),
         F.col("items_total").cast("decimal(28,4)").alias("items_total"),
         difference.alias("difference"),
-        (difference == 0).alias("matches"),
+        F.coalesce(difference == 0, F.lit(False)).alias("matches"),
     )
