@@ -1,13 +1,17 @@
 """Loading receipts continuously as decoded pages and manifest rows arrive.
 
 Pages and manifest rows come as two streams, in any order and in different
-micro-batches. Each micro-batch stages its new rows, then runs the batch
-receipt load (``tillroll.plans.load``) over the staged keys that are not yet
-loaded. A key whose pages have not arrived is reported ``missing`` until they
-do; a loaded key is final and never planned again. Because the load skips keys
-whose header exists and completes partial item writes, a replayed micro-batch
-adds nothing twice. The pages of one receipt are expected to arrive together,
-as a decoder emits them for one document.
+micro-batches. Each micro-batch adds its rows to the pending pages and
+manifest rows carried from the previous batch, runs the batch receipt load
+(``tillroll.plans.load``) over them, and carries forward only what is not
+loaded yet. A key whose pages have not arrived is reported ``missing`` until
+they do; a loaded key is final, and its pages and manifest rows are dropped
+from the carried state, so a batch's work grows with what is pending, not with
+the stream's history. Each batch writes its carried state under its own batch
+id and reads the previous batch's, so a replayed batch reads the same input;
+the load skips keys whose header exists and completes partial item writes, so
+a replay adds nothing twice. The pages of one receipt are expected to arrive
+together, as a decoder emits them for one document.
 """
 
 from __future__ import annotations
@@ -23,8 +27,8 @@ from tillroll.plans.load import LOADED, RESULT_COLUMNS, Target, receipt_load
 from tillroll.session import new_run_dir
 from tillroll.streaming.common import batch_path, latest_per_key, read_batches, run_until_caught_up, table_stream
 
-PAGES = "staged_pages"
-MANIFEST = "staged_manifest"
+PAGES = "pending_pages"
+MANIFEST = "pending_manifest"
 DECISIONS = "decisions"
 
 _PAGE_COLS = schemas.RECEIPT_PAGES.fieldNames()
@@ -63,25 +67,30 @@ def tagged_inputs(spark: SparkSession, pages_folder: str, manifest_folder: str,
     return _tag(pages, "page", "p_", _PAGE_COLS).unionByName(_tag(manifest, "manifest", "m_", _MANIFEST_COLS))
 
 
-def _staged(spark: SparkSession, output: str, part: str, schema: T.StructType) -> DataFrame:
-    return read_batches(spark, output, part, schema).drop("batch_id")
+def _carried(spark: SparkSession, output: str, part: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(batch_path(output, part, batch_id - 1))
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, output: str, target: Target) -> None:
-    """Stage one micro-batch and load every staged receipt key not loaded yet."""
-    batch.where(F.col("kind") == "page").select(*[F.col(f"p_{c}").alias(c) for c in _PAGE_COLS]) \
-        .write.mode("overwrite").parquet(batch_path(output, PAGES, batch_id))
-    batch.where(F.col("kind") == "manifest").select(*[F.col(f"m_{c}").alias(c) for c in _MANIFEST_COLS]) \
-        .write.mode("overwrite").parquet(batch_path(output, MANIFEST, batch_id))
+    """Load the receipts that one micro-batch completes and carry the rest forward."""
+    new_pages = batch.where(F.col("kind") == "page").select(*[F.col(f"p_{c}").alias(c) for c in _PAGE_COLS])
+    new_manifest = batch.where(F.col("kind") == "manifest").select(
+        *[F.col(f"m_{c}").alias(c) for c in _MANIFEST_COLS])
+    pages = _carried(spark, output, PAGES, schemas.RECEIPT_PAGES, batch_id).unionByName(new_pages)
+    manifest = _carried(spark, output, MANIFEST, schemas.MANIFEST, batch_id).unionByName(new_manifest)
 
-    decided = read_batches(spark, output, DECISIONS, _DECISION_SCHEMA).where(F.col("batch_id") < batch_id)
-    done = decided.where(F.col("status") == LOADED).select("source_key")
-    manifest = _staged(spark, output, MANIFEST, schemas.MANIFEST).join(done, "source_key", "left_anti")
-    pages = _staged(spark, output, PAGES, schemas.RECEIPT_PAGES)
     run_dir = os.path.join(output, "_runs", f"batch_id={batch_id}")
     load = receipt_load(spark, manifest, pages, target, run_dir=run_dir)
-    load.run().select(*RESULT_COLUMNS["receipt"]).write.mode("overwrite").parquet(
-        batch_path(output, DECISIONS, batch_id))
+    decided_path = batch_path(output, DECISIONS, batch_id)
+    load.run().select(*RESULT_COLUMNS["receipt"]).write.mode("overwrite").parquet(decided_path)
+
+    loaded = spark.read.parquet(decided_path).where(F.col("status") == LOADED).select("source_key")
+    pages.join(loaded.withColumnRenamed("source_key", "receipt_id"), "receipt_id", "left_anti") \
+        .write.mode("overwrite").parquet(batch_path(output, PAGES, batch_id))
+    manifest.join(loaded, "source_key", "left_anti").write.mode("overwrite").parquet(
+        batch_path(output, MANIFEST, batch_id))
 
 
 def start_receipt_stream(spark: SparkSession, pages_folder: str, manifest_folder: str, output: str,
