@@ -47,3 +47,14 @@ def test_no_python_evaluation(spark, root, job):
     plan = _plan(job(spark, root))
     for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in plan
+
+
+def test_month_partitions_are_pruned(spark, root, tmp_path):
+    from tillroll.operators.selection import purchases_in_period
+    from tillroll.sources import sinks, tables
+
+    path = str(tmp_path / "purchases")
+    sinks.write_purchases_by_month(tables.purchases(spark, root), path)
+    plan = _plan(purchases_in_period(sinks.read_purchases_by_month(spark, path), "2025-03-05", "2025-04-20"))
+    line = next(ln for ln in plan.splitlines() if ln.startswith("PartitionFilters"))
+    assert "2025-03-01" in line and "2025-04-01" in line

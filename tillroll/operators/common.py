@@ -37,6 +37,20 @@ def in_period(col: Column | str, start: DateLike, end: DateLike) -> Column:
     return c.between(F.lit(as_date(start)), F.lit(as_date(end)))
 
 
+def headers_in_period(purchases: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
+    """Headers dated from ``start`` to ``end``, both inclusive.
+
+    On a table partitioned by ``purchase_month`` the same bounds are also
+    applied to the month, so whole month folders outside the period are never
+    listed or read.
+    """
+    cond = in_period("purchase_date", start, end)
+    if "purchase_month" in purchases.columns:
+        lo, hi = as_date(start).replace(day=1), as_date(end).replace(day=1)
+        cond = cond & F.col("purchase_month").between(F.lit(lo), F.lit(hi))
+    return purchases.where(cond)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast only when it provably has at most ``max_rows`` rows.
 

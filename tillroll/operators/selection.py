@@ -15,7 +15,7 @@ from tillroll.operators.common import (
     DateLike,
     as_date,
     bounded_broadcast,
-    in_period,
+    headers_in_period,
 )
 
 DETAIL_COLUMNS = [
@@ -39,7 +39,7 @@ def purchases_in_period(purchases: DataFrame, start: DateLike, end: DateLike, or
     Headers with a missing or unknown store are kept; retried duplicate headers
     are kept as stored.
     """
-    rows = purchases.where(in_period("purchase_date", start, end))
+    rows = headers_in_period(purchases, start, end)
     return rows.orderBy("purchase_date") if ordered else rows
 
 
@@ -105,7 +105,7 @@ def purchase_details(items: DataFrame, purchases: DataFrame, stores: DataFrame,
     nothing.
     """
     headers = (
-        purchases.where(in_period("purchase_date", start, end))
+        headers_in_period(purchases, start, end)
         .select("user_id", "purchase_id", "purchase_date", "store_id")
         .join(store_names(stores), "store_id")
         .drop("store_id")
@@ -133,12 +133,12 @@ def item_listing(details: DataFrame) -> DataFrame:
 
 def daily_spend_series(purchases: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
     """One point per purchase: its date and net paid. Nothing is summed."""
-    return purchases.where(in_period("purchase_date", start, end)).select("user_id", "purchase_date", "net_paid")
+    return headers_in_period(purchases, start, end).select("user_id", "purchase_date", "net_paid")
 
 
 def active_stores(stores: DataFrame, purchases: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
     """Stores with at least one purchase in the period, in name order, ties by id."""
-    used = purchases.where(in_period("purchase_date", start, end)).select("store_id")
+    used = headers_in_period(purchases, start, end).select("store_id")
     return (
         stores.select("store_id", "name", "city")
         .join(used, "store_id", "left_semi")
@@ -160,7 +160,7 @@ def purchases_by_store(purchases: DataFrame, stores: DataFrame, names: Sequence[
 
     ``names=None`` keeps every header of a known store; an empty selection none.
     """
-    headers = purchases.where(in_period("purchase_date", start, end))
+    headers = headers_in_period(purchases, start, end)
     return headers.join(selected_store_ids(stores, names), "store_id", "left_semi").select(*HEADER_COLUMNS)
 
 
@@ -173,7 +173,7 @@ def active_store_ids(purchases: DataFrame, start: DateLike, end: DateLike,
                      by: Sequence[str] = ("user_id",)) -> DataFrame:
     """Distinct store ids among the period's headers; unknown ids kept, nulls left out."""
     return (
-        purchases.where(in_period("purchase_date", start, end) & F.col("store_id").isNotNull())
+        headers_in_period(purchases, start, end).where(F.col("store_id").isNotNull())
         .select(*by, "store_id")
         .distinct()
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.labels import currency_label, month_label, month_start, thousands_label
 from tillroll.functions.money import sum_or_zero
-from tillroll.operators.common import DateLike, in_period
+from tillroll.operators.common import DateLike, headers_in_period
 from tillroll.operators.selection import purchases_by_store
 
 
@@ -30,7 +30,7 @@ def monthly_spend(purchases: DataFrame, start: DateLike, end: DateLike, by: Sequ
     ignored and a month whose amounts are all null spends 0. Without ``by`` the
     rows ascend by month.
     """
-    rows = purchases.where(in_period("purchase_date", start, end))
+    rows = headers_in_period(purchases, start, end)
     monthly = (
         rows.groupBy(*by, month_start("purchase_date").alias("month"))
         .agg(sum_or_zero("net_paid").alias("spend"))
