@@ -110,3 +110,13 @@ def test_store_load_rerun_reports_duplicates(spark, root, scratch):
     names = directory.current(spark).groupBy("name", "city").count().where("count > 1")
     base_dupes = tables.stores(spark, root).groupBy("name", "city").count().where("count > 1")
     assert names.count() == base_dupes.count()
+
+
+def test_repeating_a_step_adds_nothing(spark, root, scratch):
+    target = load.Target(scratch)
+    job = load.receipt_load(spark, tables.manifest(spark, root), tables.receipt_pages(spark, root), target)
+    job.run()
+    counts = _counts(spark, target)
+    job.write_items()
+    job.write_headers()
+    assert _counts(spark, target) == counts

@@ -186,9 +186,14 @@ class PurchaseLoad:
             raise RuntimeError("two source keys hash to one purchase id; load refused")
 
     def pending(self) -> DataFrame:
-        """Planned keys that still need a header."""
-        plan = self.plan()
-        return plan.where((F.col("status") == LOADED) & ~F.col("header_exists"))
+        """Planned keys that still have no header in the target, checked anew on every call."""
+        current = _derived_headers(self.spark, self.target).select("purchase_id", sinks.MONTH_COLUMN)
+        return (
+            self.plan().where(F.col("status") == LOADED)
+            .withColumn(sinks.MONTH_COLUMN, F.trunc("purchase_date", "month"))
+            .join(current, ["purchase_id", sinks.MONTH_COLUMN], "left_anti")
+            .drop(sinks.MONTH_COLUMN)
+        )
 
     # Step 2
     def write_items(self) -> None:
