@@ -79,7 +79,7 @@ def number_within(df: DataFrame, key: str, order: Sequence[str], name: str) -> D
     numbering to be deterministic.
     """
     cols = [key, *order]
-    parts = max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
     spread = (
         df.repartitionByRange(parts, *cols).sortWithinPartitions(*cols)
         .withColumn("_pid", F.spark_partition_id())

@@ -16,8 +16,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
     time, and its skew handling splits the partitions of hot users and stores.
-    The session time zone is UTC so that ``created_at`` and month boundaries do
-    not move with the machine's clock settings.
+    ``shuffle_partitions`` is the upper bound adaptive execution coalesces
+    from: set it for the largest shuffle (about input bytes / 256 MB), and
+    adaptive execution merges the partitions of smaller ones towards 256 MB.
+    Scans split files into 256 MB partitions. The session time zone is UTC so
+    that ``created_at`` and month boundaries do not move with the machine's
+    clock settings.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -26,6 +30,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256m")
+        .config("spark.sql.files.maxPartitionBytes", "256m")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
