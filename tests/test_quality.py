@@ -122,3 +122,10 @@ def test_numbering_spreads_a_hot_key(spark):
     w = Window.partitionBy("k").orderBy("n", "d")
     expected = df.withColumn("pos", F.row_number().over(w))
     assert sorted(got.select("k", "n", "d", "pos").collect()) == sorted(expected.collect())
+
+
+def test_line_total_too_large_for_money_is_a_bad_price(spark):
+    rows = [("b", 1, "x", D("99999999"), "UN", D("9999999999")), ("b", 2, "x", D("2"), "UN", D("3"))]
+    out = {r.line_no: r for r in manual_items(spark.createDataFrame(rows, schemas.MANUAL_ENTRIES)).collect()}
+    assert out[1].reject_reason == "bad_price" and out[1].line_total is None
+    assert out[2].line_total == D("6")

@@ -105,3 +105,10 @@ def test_render_then_parse_round_trip(spark, items, per_page):
     assert status["rt"].status == ("ok" if items else "no_items")
     if items:
         assert status["rt"].gross_total == sum(t for *_, t in items)
+
+
+def test_gross_too_large_for_money_is_a_bad_number(spark):
+    block = "A (Código: 1 ) Vl. Total\nQtde.:1 UN: UN Vl. Unit.: 1,00 99999999999999,99\n"
+    items, status = _parse(spark, [("big", 1, block * 2, None), ("one", 1, block, None)])
+    assert status["big"].status == "bad_number" and status["big"].gross_total is None
+    assert status["one"].status == "ok" and status["one"].gross_total == D("99999999999999.99")

@@ -13,8 +13,11 @@ def _c(col):
 
 
 def line_total(quantity: Column | str, unit_price: Column | str) -> Column:
-    """Quantity times unit price, rounded half up to four decimals, never to cents."""
-    return F.round(_c(quantity) * _c(unit_price), 4).cast(schemas.MONEY)
+    """Quantity times unit price, rounded half up to four decimals, never to cents.
+
+    Null when the product does not fit the money column.
+    """
+    return F.round(_c(quantity) * _c(unit_price), 4).try_cast(schemas.MONEY)
 
 
 def discount_or_zero(discount: Column | str) -> Column:
@@ -24,8 +27,9 @@ def discount_or_zero(discount: Column | str) -> Column:
 
 def net_paid(gross: Column | str, discount: Column | str) -> Column:
     """Gross minus discount. The discount is never spread over the items, and
-    the result may be negative when a typed-in discount exceeds the gross."""
-    return (_c(gross) - _c(discount)).cast(schemas.MONEY)
+    the result may be negative when a typed-in discount exceeds the gross.
+    Null when the difference does not fit the money column."""
+    return (_c(gross) - _c(discount)).try_cast(schemas.MONEY)
 
 
 def sum_or_zero(col: Column | str) -> Column:

@@ -79,7 +79,7 @@ def manual_outcomes(manifest: DataFrame, entries: DataFrame) -> DataFrame:
     counts = judged.groupBy("source_key").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
-        F.sum("line_total").cast(schemas.MONEY).alias("items_total"),
+        F.sum("line_total").try_cast(schemas.MONEY).alias("items_total"),
     )
     joined = keys.join(counts, "source_key", "left")
     return joined.withColumns({

@@ -39,7 +39,8 @@ def manual_items(entries: DataFrame) -> DataFrame:
     """Judge typed-in lines: accepted lines get their line total, others a reason.
 
     Nothing is trimmed: a blank or a tab is a description. Quantity and price
-    must be at least 0.01 and the unit one of UN, KG, LT, G, ML exactly.
+    must be at least 0.01 and the unit one of UN, KG, LT, G, ML exactly. A
+    price whose line total would not fit the money column is a bad price too.
     """
     floor = F.lit(MIN_MANUAL_AMOUNT).cast("decimal(12,4)")
     reason = (
@@ -47,6 +48,7 @@ def manual_items(entries: DataFrame) -> DataFrame:
         .when(F.col("quantity").isNull() | (F.col("quantity") < floor), "bad_quantity")
         .when(F.col("unit").isNull() | ~F.col("unit").isin(MANUAL_UNITS), "bad_unit")
         .when(F.col("unit_price").isNull() | (F.col("unit_price") < floor), "bad_price")
+        .when(line_total("quantity", "unit_price").isNull(), "bad_price")
     )
     return entries.select(
         "source_key", "line_no",

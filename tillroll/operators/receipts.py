@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.functions.text import decimal_comma, strip_text
 
-# The item block. (?U) makes \s, \d and \w Unicode-aware (so a unit such as PÇ
-# is a word); (?d) makes only \n a line end, so "." also matches a carriage
-# return and CR LF receipts parse like LF ones. Groups: description, code,
+# The item block. (?U) makes \s and \d Unicode-aware; (?d) makes only \n a line
+# end, so "." also matches a carriage return and CR LF receipts parse like LF
+# ones. A unit is a run of Unicode letters, digits or underscores, so PÇ is a
+# unit but a combining accent is not part of one. Groups: description, code,
 # quantity, unit, unit price, line total.
 ITEM_BLOCK_PATTERN = (
     r"(?Ud)(.+?) \(Código:\s*(\d+)\s*\) Vl\.\s*Total\s*\n"
-    r"Qtde\.:([\d,.]+) UN:\s*(\w+)\s*Vl\.\s*Unit\.:\s*([\d,.]+) ([\d,.]+)"
+    r"Qtde\.:([\d,.]+) UN:\s*([\p{L}\p{N}_]+)\s*Vl\.\s*Unit\.:\s*([\d,.]+) ([\d,.]+)"
 )
 
 
@@ -86,8 +87,9 @@ def receipt_status(texts: DataFrame, items: DataFrame | None = None) -> DataFram
     """Classify each receipt: ``unreadable``, ``bad_number``, ``no_items`` or ``ok``.
 
     One bad number rejects the whole receipt while the others are still
-    classified. The gross is the sum of the printed line totals of an ok
-    receipt; it is never checked against quantity times price. ``texts`` comes
+    classified; a gross too large for the money column counts as a bad number.
+    The gross is the sum of the printed line totals of an ok receipt; it is
+    never checked against quantity times price. ``texts`` comes
     out of an aggregation by receipt, so the per-receipt item counts and the
     join back to the texts reuse its partitioning instead of shuffling again.
     """
@@ -101,9 +103,10 @@ def receipt_status(texts: DataFrame, items: DataFrame | None = None) -> DataFram
     joined = texts.select("receipt_id", F.col("text").isNull().alias("unreadable")).join(
         per_receipt, "receipt_id", "left")
     blocks = F.coalesce(F.col("blocks"), F.lit(0).cast("bigint"))
+    gross = F.col("total").try_cast(schemas.MONEY)
     status = (
         F.when(F.col("unreadable"), "unreadable")
-        .when(F.col("bad_numbers") > 0, "bad_number")
+        .when((F.col("bad_numbers") > 0) | (F.col("total").isNotNull() & gross.isNull()), "bad_number")
         .when(blocks == 0, "no_items")
         .otherwise("ok")
     )
@@ -111,5 +114,5 @@ def receipt_status(texts: DataFrame, items: DataFrame | None = None) -> DataFram
         "receipt_id",
         status.alias("status"),
         blocks.alias("items"),
-        F.when(status == "ok", F.col("total").cast(schemas.MONEY)).alias("gross_total"),
+        F.when(status == "ok", gross).alias("gross_total"),
     )

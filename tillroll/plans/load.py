@@ -120,13 +120,15 @@ def plan_receipts(manifest: DataFrame, pages: DataFrame, texts: DataFrame | None
 def plan_manual(manifest: DataFrame, entries: DataFrame) -> DataFrame:
     """Status, line counts and money of every typed-in batch in the manifest.
 
-    The first rule that applies: no user, no accepted line, a negative
-    discount, else loaded. A discount above the gross is allowed.
+    The first rule that applies: no user, no accepted line, a gross too large
+    for the money column (``bad_number``), a negative discount, else loaded. A
+    discount above the gross is allowed.
     """
     outcome = batches.manual_outcomes(manifest, entries)
     status = (
         F.when(F.col("user_id").isNull(), "no_user")
         .when(F.col("accepted") == 0, "no_items")
+        .when(F.col("items_total").isNull(), "bad_number")
         .when(discount_or_zero("discount") < 0, "bad_discount")
         .otherwise(LOADED)
     )

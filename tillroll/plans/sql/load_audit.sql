@@ -11,12 +11,12 @@ FROM (WITH texts AS (
     LEFT JOIN receipt_pages e ON e.receipt_id = b.receipt_id AND e.page_no = b.page_no
 ), groups AS (
     SELECT receipt_id,
-           regexp_extract_all(text, '(.+?) \(Código:[\t-\r \x{85}\p{Z}]*(\p{Nd}+)[\t-\r \x{85}\p{Z}]*\) Vl\.[\t-\r \x{85}\p{Z}]*Total[\t-\r \x{85}\p{Z}]*\nQtde\.:([\p{Nd},.]+) UN:[\t-\r \x{85}\p{Z}]*([\p{L}\p{Nl}\p{Mn}\p{Mc}\p{Me}\p{Nd}\p{Pc}]+)[\t-\r \x{85}\p{Z}]*Vl\.[\t-\r \x{85}\p{Z}]*Unit\.:[\t-\r \x{85}\p{Z}]*([\p{Nd},.]+) ([\p{Nd},.]+)', 1) AS g1,
-           regexp_extract_all(text, '(.+?) \(Código:[\t-\r \x{85}\p{Z}]*(\p{Nd}+)[\t-\r \x{85}\p{Z}]*\) Vl\.[\t-\r \x{85}\p{Z}]*Total[\t-\r \x{85}\p{Z}]*\nQtde\.:([\p{Nd},.]+) UN:[\t-\r \x{85}\p{Z}]*([\p{L}\p{Nl}\p{Mn}\p{Mc}\p{Me}\p{Nd}\p{Pc}]+)[\t-\r \x{85}\p{Z}]*Vl\.[\t-\r \x{85}\p{Z}]*Unit\.:[\t-\r \x{85}\p{Z}]*([\p{Nd},.]+) ([\p{Nd},.]+)', 2) AS g2,
-           regexp_extract_all(text, '(.+?) \(Código:[\t-\r \x{85}\p{Z}]*(\p{Nd}+)[\t-\r \x{85}\p{Z}]*\) Vl\.[\t-\r \x{85}\p{Z}]*Total[\t-\r \x{85}\p{Z}]*\nQtde\.:([\p{Nd},.]+) UN:[\t-\r \x{85}\p{Z}]*([\p{L}\p{Nl}\p{Mn}\p{Mc}\p{Me}\p{Nd}\p{Pc}]+)[\t-\r \x{85}\p{Z}]*Vl\.[\t-\r \x{85}\p{Z}]*Unit\.:[\t-\r \x{85}\p{Z}]*([\p{Nd},.]+) ([\p{Nd},.]+)', 3) AS g3,
-           regexp_extract_all(text, '(.+?) \(Código:[\t-\r \x{85}\p{Z}]*(\p{Nd}+)[\t-\r \x{85}\p{Z}]*\) Vl\.[\t-\r \x{85}\p{Z}]*Total[\t-\r \x{85}\p{Z}]*\nQtde\.:([\p{Nd},.]+) UN:[\t-\r \x{85}\p{Z}]*([\p{L}\p{Nl}\p{Mn}\p{Mc}\p{Me}\p{Nd}\p{Pc}]+)[\t-\r \x{85}\p{Z}]*Vl\.[\t-\r \x{85}\p{Z}]*Unit\.:[\t-\r \x{85}\p{Z}]*([\p{Nd},.]+) ([\p{Nd},.]+)', 4) AS g4,
-           regexp_extract_all(text, '(.+?) \(Código:[\t-\r \x{85}\p{Z}]*(\p{Nd}+)[\t-\r \x{85}\p{Z}]*\) Vl\.[\t-\r \x{85}\p{Z}]*Total[\t-\r \x{85}\p{Z}]*\nQtde\.:([\p{Nd},.]+) UN:[\t-\r \x{85}\p{Z}]*([\p{L}\p{Nl}\p{Mn}\p{Mc}\p{Me}\p{Nd}\p{Pc}]+)[\t-\r \x{85}\p{Z}]*Vl\.[\t-\r \x{85}\p{Z}]*Unit\.:[\t-\r \x{85}\p{Z}]*([\p{Nd},.]+) ([\p{Nd},.]+)', 5) AS g5,
-           regexp_extract_all(text, '(.+?) \(Código:[\t-\r \x{85}\p{Z}]*(\p{Nd}+)[\t-\r \x{85}\p{Z}]*\) Vl\.[\t-\r \x{85}\p{Z}]*Total[\t-\r \x{85}\p{Z}]*\nQtde\.:([\p{Nd},.]+) UN:[\t-\r \x{85}\p{Z}]*([\p{L}\p{Nl}\p{Mn}\p{Mc}\p{Me}\p{Nd}\p{Pc}]+)[\t-\r \x{85}\p{Z}]*Vl\.[\t-\r \x{85}\p{Z}]*Unit\.:[\t-\r \x{85}\p{Z}]*([\p{Nd},.]+) ([\p{Nd},.]+)', 6) AS g6
+           regexp_extract_all(text, '(.+?) \(Código:[\t-\r \x{85}\p{Z}]*(\p{Nd}+)[\t-\r \x{85}\p{Z}]*\) Vl\.[\t-\r \x{85}\p{Z}]*Total[\t-\r \x{85}\p{Z}]*\nQtde\.:([\p{Nd},.]+) UN:[\t-\r \x{85}\p{Z}]*([\p{L}\p{N}_]+)[\t-\r \x{85}\p{Z}]*Vl\.[\t-\r \x{85}\p{Z}]*Unit\.:[\t-\r \x{85}\p{Z}]*([\p{Nd},.]+) ([\p{Nd},.]+)', 1) AS g1,
+           regexp_extract_all(text, '(.+?) \(Código:[\t-\r \x{85}\p{Z}]*(\p{Nd}+)[\t-\r \x{85}\p{Z}]*\) Vl\.[\t-\r \x{85}\p{Z}]*Total[\t-\r \x{85}\p{Z}]*\nQtde\.:([\p{Nd},.]+) UN:[\t-\r \x{85}\p{Z}]*([\p{L}\p{N}_]+)[\t-\r \x{85}\p{Z}]*Vl\.[\t-\r \x{85}\p{Z}]*Unit\.:[\t-\r \x{85}\p{Z}]*([\p{Nd},.]+) ([\p{Nd},.]+)', 2) AS g2,
+           regexp_extract_all(text, '(.+?) \(Código:[\t-\r \x{85}\p{Z}]*(\p{Nd}+)[\t-\r \x{85}\p{Z}]*\) Vl\.[\t-\r \x{85}\p{Z}]*Total[\t-\r \x{85}\p{Z}]*\nQtde\.:([\p{Nd},.]+) UN:[\t-\r \x{85}\p{Z}]*([\p{L}\p{N}_]+)[\t-\r \x{85}\p{Z}]*Vl\.[\t-\r \x{85}\p{Z}]*Unit\.:[\t-\r \x{85}\p{Z}]*([\p{Nd},.]+) ([\p{Nd},.]+)', 3) AS g3,
+           regexp_extract_all(text, '(.+?) \(Código:[\t-\r \x{85}\p{Z}]*(\p{Nd}+)[\t-\r \x{85}\p{Z}]*\) Vl\.[\t-\r \x{85}\p{Z}]*Total[\t-\r \x{85}\p{Z}]*\nQtde\.:([\p{Nd},.]+) UN:[\t-\r \x{85}\p{Z}]*([\p{L}\p{N}_]+)[\t-\r \x{85}\p{Z}]*Vl\.[\t-\r \x{85}\p{Z}]*Unit\.:[\t-\r \x{85}\p{Z}]*([\p{Nd},.]+) ([\p{Nd},.]+)', 4) AS g4,
+           regexp_extract_all(text, '(.+?) \(Código:[\t-\r \x{85}\p{Z}]*(\p{Nd}+)[\t-\r \x{85}\p{Z}]*\) Vl\.[\t-\r \x{85}\p{Z}]*Total[\t-\r \x{85}\p{Z}]*\nQtde\.:([\p{Nd},.]+) UN:[\t-\r \x{85}\p{Z}]*([\p{L}\p{N}_]+)[\t-\r \x{85}\p{Z}]*Vl\.[\t-\r \x{85}\p{Z}]*Unit\.:[\t-\r \x{85}\p{Z}]*([\p{Nd},.]+) ([\p{Nd},.]+)', 5) AS g5,
+           regexp_extract_all(text, '(.+?) \(Código:[\t-\r \x{85}\p{Z}]*(\p{Nd}+)[\t-\r \x{85}\p{Z}]*\) Vl\.[\t-\r \x{85}\p{Z}]*Total[\t-\r \x{85}\p{Z}]*\nQtde\.:([\p{Nd},.]+) UN:[\t-\r \x{85}\p{Z}]*([\p{L}\p{N}_]+)[\t-\r \x{85}\p{Z}]*Vl\.[\t-\r \x{85}\p{Z}]*Unit\.:[\t-\r \x{85}\p{Z}]*([\p{Nd},.]+) ([\p{Nd},.]+)', 6) AS g6
     FROM texts WHERE text IS NOT NULL
 ), raw AS (
     SELECT receipt_id, unnest(range(1, len(g1) + 1)) AS line_no, unnest(g1) AS g1, unnest(g2) AS g2,
@@ -30,7 +30,7 @@ FROM (WITH texts AS (
 ), status AS (
     SELECT t.receipt_id,
            CASE WHEN t.text IS NULL THEN 'unreadable'
-                WHEN coalesce(a.bad, 0) > 0 THEN 'bad_number'
+                WHEN coalesce(a.bad, 0) > 0 OR TRY_CAST(a.total AS DECIMAL(18,4)) IS NULL AND a.total IS NOT NULL THEN 'bad_number'
                 WHEN coalesce(a.blocks, 0) = 0 THEN 'no_items'
                 ELSE 'ok' END AS status,
            coalesce(a.blocks, 0)::BIGINT AS items,
@@ -49,7 +49,7 @@ FROM (WITH texts AS (
                 WHEN s.status <> 'ok' THEN s.status
                 WHEN coalesce(k.discount, 0) < 0 OR coalesce(k.discount, 0) > s.total THEN 'bad_discount'
                 ELSE 'loaded' END AS status,
-           coalesce(s.items, 0)::BIGINT AS items, s.total::DECIMAL(18,4) AS total, (('0x' || substr(sha256(k.source_key), 1, 15))::BIGINT + 4611686018427387904) AS pid
+           coalesce(s.items, 0)::BIGINT AS items, TRY_CAST(s.total AS DECIMAL(18,4)) AS total, (('0x' || substr(sha256(k.source_key), 1, 15))::BIGINT + 4611686018427387904) AS pid
     FROM keys k LEFT JOIN status s ON s.receipt_id = k.source_key
     WHERE k.origin = 'receipt'
 )
@@ -57,7 +57,7 @@ SELECT source_key, user_id, status, items,
        CASE WHEN status = 'loaded' THEN pid END AS purchase_id,
        CASE WHEN status = 'loaded' THEN total END AS gross_total,
        CASE WHEN status = 'loaded' THEN coalesce(discount, 0)::DECIMAL(18,4) END AS discount,
-       CASE WHEN status = 'loaded' THEN (total - coalesce(discount, 0))::DECIMAL(18,4) END AS net_paid
+       CASE WHEN status = 'loaded' THEN TRY_CAST(total - coalesce(discount, 0) AS DECIMAL(18,4)) END AS net_paid
 FROM decided) r WHERE status = 'loaded'
 UNION ALL
 SELECT source_key, purchase_id, accepted AS saved, accepted AS total, true AS complete
@@ -65,11 +65,12 @@ FROM (WITH judged AS (
     SELECT *, CASE WHEN description IS NULL OR description = '' THEN 'no_description'
                    WHEN quantity IS NULL OR quantity < 0.01 THEN 'bad_quantity'
                    WHEN unit IS NULL OR unit NOT IN ('UN', 'KG', 'LT', 'G', 'ML') THEN 'bad_unit'
-                   WHEN unit_price IS NULL OR unit_price < 0.01 THEN 'bad_price' END AS reject_reason
+                   WHEN unit_price IS NULL OR unit_price < 0.01 THEN 'bad_price'
+                   WHEN TRY_CAST(round(quantity * unit_price, 4) AS DECIMAL(18,4)) IS NULL THEN 'bad_price' END AS reject_reason
     FROM manual_entries
 ), manual AS (
     SELECT source_key, line_no, 'MANUAL' AS code, description, quantity, unit, unit_price,
-           CASE WHEN reject_reason IS NULL THEN round(quantity * unit_price, 4)::DECIMAL(18,4) END AS line_total,
+           CASE WHEN reject_reason IS NULL THEN TRY_CAST(round(quantity * unit_price, 4) AS DECIMAL(18,4)) END AS line_total,
            reject_reason
     FROM judged
 ), keys AS (
@@ -77,12 +78,13 @@ FROM (WITH judged AS (
 ), decided AS (
     SELECT k.source_key, k.user_id, k.discount,
            coalesce(m.lines, 0)::BIGINT AS lines, coalesce(m.accepted, 0)::BIGINT AS accepted,
-           m.total::DECIMAL(18,4) AS total, (('0x' || substr(sha256(k.source_key), 1, 15))::BIGINT + 4611686018427387904) AS pid
+           TRY_CAST(m.total AS DECIMAL(18,4)) AS total, (('0x' || substr(sha256(k.source_key), 1, 15))::BIGINT + 4611686018427387904) AS pid
     FROM keys k LEFT JOIN (SELECT source_key, count(*) AS lines, count(*) FILTER (WHERE reject_reason IS NULL) AS accepted,
                                   sum(line_total) AS total FROM manual GROUP BY source_key) m ON m.source_key = k.source_key
     WHERE k.origin = 'manual'
 ), s AS (
     SELECT *, CASE WHEN user_id IS NULL THEN 'no_user' WHEN accepted = 0 THEN 'no_items'
+                   WHEN total IS NULL THEN 'bad_number'
                    WHEN coalesce(discount, 0) < 0 THEN 'bad_discount' ELSE 'loaded' END AS status
     FROM decided
 )
@@ -90,5 +92,5 @@ SELECT source_key, user_id, status, lines, accepted,
        CASE WHEN status = 'loaded' THEN pid END AS purchase_id,
        CASE WHEN status = 'loaded' THEN total END AS gross_total,
        CASE WHEN status = 'loaded' THEN coalesce(discount, 0)::DECIMAL(18,4) END AS discount,
-       CASE WHEN status = 'loaded' THEN (total - coalesce(discount, 0))::DECIMAL(18,4) END AS net_paid
+       CASE WHEN status = 'loaded' THEN TRY_CAST(total - coalesce(discount, 0) AS DECIMAL(18,4)) END AS net_paid
 FROM s) m WHERE status = 'loaded'

@@ -10,12 +10,12 @@ WITH texts AS (
     LEFT JOIN receipt_pages e ON e.receipt_id = b.receipt_id AND e.page_no = b.page_no
 ), groups AS (
     SELECT receipt_id,
-           regexp_extract_all(text, '(.+?) \(Código:[\t-\r \x{85}\p{Z}]*(\p{Nd}+)[\t-\r \x{85}\p{Z}]*\) Vl\.[\t-\r \x{85}\p{Z}]*Total[\t-\r \x{85}\p{Z}]*\nQtde\.:([\p{Nd},.]+) UN:[\t-\r \x{85}\p{Z}]*([\p{L}\p{Nl}\p{Mn}\p{Mc}\p{Me}\p{Nd}\p{Pc}]+)[\t-\r \x{85}\p{Z}]*Vl\.[\t-\r \x{85}\p{Z}]*Unit\.:[\t-\r \x{85}\p{Z}]*([\p{Nd},.]+) ([\p{Nd},.]+)', 1) AS g1,
-           regexp_extract_all(text, '(.+?) \(Código:[\t-\r \x{85}\p{Z}]*(\p{Nd}+)[\t-\r \x{85}\p{Z}]*\) Vl\.[\t-\r \x{85}\p{Z}]*Total[\t-\r \x{85}\p{Z}]*\nQtde\.:([\p{Nd},.]+) UN:[\t-\r \x{85}\p{Z}]*([\p{L}\p{Nl}\p{Mn}\p{Mc}\p{Me}\p{Nd}\p{Pc}]+)[\t-\r \x{85}\p{Z}]*Vl\.[\t-\r \x{85}\p{Z}]*Unit\.:[\t-\r \x{85}\p{Z}]*([\p{Nd},.]+) ([\p{Nd},.]+)', 2) AS g2,
-           regexp_extract_all(text, '(.+?) \(Código:[\t-\r \x{85}\p{Z}]*(\p{Nd}+)[\t-\r \x{85}\p{Z}]*\) Vl\.[\t-\r \x{85}\p{Z}]*Total[\t-\r \x{85}\p{Z}]*\nQtde\.:([\p{Nd},.]+) UN:[\t-\r \x{85}\p{Z}]*([\p{L}\p{Nl}\p{Mn}\p{Mc}\p{Me}\p{Nd}\p{Pc}]+)[\t-\r \x{85}\p{Z}]*Vl\.[\t-\r \x{85}\p{Z}]*Unit\.:[\t-\r \x{85}\p{Z}]*([\p{Nd},.]+) ([\p{Nd},.]+)', 3) AS g3,
-           regexp_extract_all(text, '(.+?) \(Código:[\t-\r \x{85}\p{Z}]*(\p{Nd}+)[\t-\r \x{85}\p{Z}]*\) Vl\.[\t-\r \x{85}\p{Z}]*Total[\t-\r \x{85}\p{Z}]*\nQtde\.:([\p{Nd},.]+) UN:[\t-\r \x{85}\p{Z}]*([\p{L}\p{Nl}\p{Mn}\p{Mc}\p{Me}\p{Nd}\p{Pc}]+)[\t-\r \x{85}\p{Z}]*Vl\.[\t-\r \x{85}\p{Z}]*Unit\.:[\t-\r \x{85}\p{Z}]*([\p{Nd},.]+) ([\p{Nd},.]+)', 4) AS g4,
-           regexp_extract_all(text, '(.+?) \(Código:[\t-\r \x{85}\p{Z}]*(\p{Nd}+)[\t-\r \x{85}\p{Z}]*\) Vl\.[\t-\r \x{85}\p{Z}]*Total[\t-\r \x{85}\p{Z}]*\nQtde\.:([\p{Nd},.]+) UN:[\t-\r \x{85}\p{Z}]*([\p{L}\p{Nl}\p{Mn}\p{Mc}\p{Me}\p{Nd}\p{Pc}]+)[\t-\r \x{85}\p{Z}]*Vl\.[\t-\r \x{85}\p{Z}]*Unit\.:[\t-\r \x{85}\p{Z}]*([\p{Nd},.]+) ([\p{Nd},.]+)', 5) AS g5,
-           regexp_extract_all(text, '(.+?) \(Código:[\t-\r \x{85}\p{Z}]*(\p{Nd}+)[\t-\r \x{85}\p{Z}]*\) Vl\.[\t-\r \x{85}\p{Z}]*Total[\t-\r \x{85}\p{Z}]*\nQtde\.:([\p{Nd},.]+) UN:[\t-\r \x{85}\p{Z}]*([\p{L}\p{Nl}\p{Mn}\p{Mc}\p{Me}\p{Nd}\p{Pc}]+)[\t-\r \x{85}\p{Z}]*Vl\.[\t-\r \x{85}\p{Z}]*Unit\.:[\t-\r \x{85}\p{Z}]*([\p{Nd},.]+) ([\p{Nd},.]+)', 6) AS g6
+           regexp_extract_all(text, '(.+?) \(Código:[\t-\r \x{85}\p{Z}]*(\p{Nd}+)[\t-\r \x{85}\p{Z}]*\) Vl\.[\t-\r \x{85}\p{Z}]*Total[\t-\r \x{85}\p{Z}]*\nQtde\.:([\p{Nd},.]+) UN:[\t-\r \x{85}\p{Z}]*([\p{L}\p{N}_]+)[\t-\r \x{85}\p{Z}]*Vl\.[\t-\r \x{85}\p{Z}]*Unit\.:[\t-\r \x{85}\p{Z}]*([\p{Nd},.]+) ([\p{Nd},.]+)', 1) AS g1,
+           regexp_extract_all(text, '(.+?) \(Código:[\t-\r \x{85}\p{Z}]*(\p{Nd}+)[\t-\r \x{85}\p{Z}]*\) Vl\.[\t-\r \x{85}\p{Z}]*Total[\t-\r \x{85}\p{Z}]*\nQtde\.:([\p{Nd},.]+) UN:[\t-\r \x{85}\p{Z}]*([\p{L}\p{N}_]+)[\t-\r \x{85}\p{Z}]*Vl\.[\t-\r \x{85}\p{Z}]*Unit\.:[\t-\r \x{85}\p{Z}]*([\p{Nd},.]+) ([\p{Nd},.]+)', 2) AS g2,
+           regexp_extract_all(text, '(.+?) \(Código:[\t-\r \x{85}\p{Z}]*(\p{Nd}+)[\t-\r \x{85}\p{Z}]*\) Vl\.[\t-\r \x{85}\p{Z}]*Total[\t-\r \x{85}\p{Z}]*\nQtde\.:([\p{Nd},.]+) UN:[\t-\r \x{85}\p{Z}]*([\p{L}\p{N}_]+)[\t-\r \x{85}\p{Z}]*Vl\.[\t-\r \x{85}\p{Z}]*Unit\.:[\t-\r \x{85}\p{Z}]*([\p{Nd},.]+) ([\p{Nd},.]+)', 3) AS g3,
+           regexp_extract_all(text, '(.+?) \(Código:[\t-\r \x{85}\p{Z}]*(\p{Nd}+)[\t-\r \x{85}\p{Z}]*\) Vl\.[\t-\r \x{85}\p{Z}]*Total[\t-\r \x{85}\p{Z}]*\nQtde\.:([\p{Nd},.]+) UN:[\t-\r \x{85}\p{Z}]*([\p{L}\p{N}_]+)[\t-\r \x{85}\p{Z}]*Vl\.[\t-\r \x{85}\p{Z}]*Unit\.:[\t-\r \x{85}\p{Z}]*([\p{Nd},.]+) ([\p{Nd},.]+)', 4) AS g4,
+           regexp_extract_all(text, '(.+?) \(Código:[\t-\r \x{85}\p{Z}]*(\p{Nd}+)[\t-\r \x{85}\p{Z}]*\) Vl\.[\t-\r \x{85}\p{Z}]*Total[\t-\r \x{85}\p{Z}]*\nQtde\.:([\p{Nd},.]+) UN:[\t-\r \x{85}\p{Z}]*([\p{L}\p{N}_]+)[\t-\r \x{85}\p{Z}]*Vl\.[\t-\r \x{85}\p{Z}]*Unit\.:[\t-\r \x{85}\p{Z}]*([\p{Nd},.]+) ([\p{Nd},.]+)', 5) AS g5,
+           regexp_extract_all(text, '(.+?) \(Código:[\t-\r \x{85}\p{Z}]*(\p{Nd}+)[\t-\r \x{85}\p{Z}]*\) Vl\.[\t-\r \x{85}\p{Z}]*Total[\t-\r \x{85}\p{Z}]*\nQtde\.:([\p{Nd},.]+) UN:[\t-\r \x{85}\p{Z}]*([\p{L}\p{N}_]+)[\t-\r \x{85}\p{Z}]*Vl\.[\t-\r \x{85}\p{Z}]*Unit\.:[\t-\r \x{85}\p{Z}]*([\p{Nd},.]+) ([\p{Nd},.]+)', 6) AS g6
     FROM texts WHERE text IS NOT NULL
 ), raw AS (
     SELECT receipt_id, unnest(range(1, len(g1) + 1)) AS line_no, unnest(g1) AS g1, unnest(g2) AS g2,
