@@ -19,7 +19,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     ``shuffle_partitions`` is the upper bound adaptive execution coalesces
     from: set it for the largest shuffle (about input bytes / 256 MB), and
     adaptive execution merges the partitions of smaller ones towards 256 MB.
-    Scans split files into 256 MB partitions. The session time zone is UTC so
+    Scans split files into 256 MB partitions. Streaming state lives in RocksDB,
+    on local disk with checkpointed changes, instead of the executors' heap:
+    the monthly spend stream keeps a row per (user, month) for good. The
+    session time zone is UTC so
     that ``created_at`` and month boundaries do not move with the machine's
     clock settings.
     """
@@ -32,6 +35,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256m")
         .config("spark.sql.files.maxPartitionBytes", "256m")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
