@@ -29,7 +29,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll import schemas
 from tillroll.functions.ids import DERIVED_ID_FLOOR, stable_id
 from tillroll.functions.money import discount_or_zero, net_paid
 from tillroll.operators import batches
