@@ -58,3 +58,24 @@ def test_month_partitions_are_pruned(spark, root, tmp_path):
     plan = _plan(purchases_in_period(sinks.read_purchases_by_month(spark, path), "2025-03-05", "2025-04-20"))
     line = next(ln for ln in plan.splitlines() if ln.startswith("PartitionFilters"))
     assert "2025-03-01" in line and "2025-04-01" in line
+
+
+def _read_only_jobs():
+    import inspect
+
+    from tillroll.plans import insights, period_report
+
+    found = []
+    for module in (reports, intake, insights):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if fn.__module__ == module.__name__ and params[:2] == ["spark", "root"]:
+                found.append(fn)
+    return [*found, period_report.reported_users]
+
+
+@pytest.mark.parametrize("job", _read_only_jobs(), ids=lambda f: f.__name__)
+def test_no_cross_join_or_row_python(spark, root, job):
+    plan = _plan(job(spark, root))
+    for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert node not in plan
