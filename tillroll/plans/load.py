@@ -161,17 +161,7 @@ class PurchaseLoad:
     def plan(self) -> DataFrame:
         if self._plan is None:
             path = f"{self.run_dir}/plan"
-            # Joining on the month as well lets dynamic partition pruning read
-            # only the months the plan covers.
-            existing = _derived_headers(self.spark, self.target).select(
-                "purchase_id", sinks.MONTH_COLUMN, F.lit(True).alias("header_exists"))
-            raw = self._raw_plan() if callable(self._raw_plan) else self._raw_plan
-            planned = (
-                raw.withColumn(sinks.MONTH_COLUMN, F.trunc("purchase_date", "month"))
-                .join(existing, ["purchase_id", sinks.MONTH_COLUMN], "left")
-                .withColumn("header_exists", F.coalesce("header_exists", F.lit(False)))
-                .drop(sinks.MONTH_COLUMN)
-            )
+            planned = self._raw_plan() if callable(self._raw_plan) else self._raw_plan
             self._check_ids(planned)
             planned.write.mode("overwrite").parquet(path)
             self._plan = self.spark.read.parquet(path)
@@ -186,9 +176,21 @@ class PurchaseLoad:
         if clashes:
             raise RuntimeError("two source keys hash to one purchase id; load refused")
 
+    def _headers_of_plan_months(self) -> DataFrame:
+        """Derived-id headers of the target, read only from the months the plan covers.
+
+        The months are a short, calendar-bounded list, so they are brought to
+        the driver and become a partition filter: no other month folder is
+        listed or read.
+        """
+        months = [r[0] for r in self.plan().where(F.col("status") == LOADED)
+                  .select(F.trunc("purchase_date", "month")).distinct().collect()]
+        headers = _derived_headers(self.spark, self.target)
+        return headers.where(F.col(sinks.MONTH_COLUMN).isin(months)) if months else headers.where(F.lit(False))
+
     def pending(self) -> DataFrame:
         """Planned keys that still have no header in the target, checked anew on every call."""
-        current = _derived_headers(self.spark, self.target).select("purchase_id", sinks.MONTH_COLUMN)
+        current = self._headers_of_plan_months().select("purchase_id", sinks.MONTH_COLUMN)
         return (
             self.plan().where(F.col("status") == LOADED)
             .withColumn(sinks.MONTH_COLUMN, F.trunc("purchase_date", "month"))
