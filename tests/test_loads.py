@@ -120,3 +120,19 @@ def test_repeating_a_step_adds_nothing(spark, root, scratch):
     job.write_items()
     job.write_headers()
     assert _counts(spark, target) == counts
+
+
+def test_header_probe_reads_only_the_plan_months(spark, root, scratch):
+    import contextlib
+    import io
+
+    target = load.Target(scratch)
+    manifest, pages = tables.manifest(spark, root), tables.receipt_pages(spark, root)
+    load.receipt_load(spark, manifest, pages, target).run()
+    again = load.receipt_load(spark, manifest, pages, target)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        again.pending().explain("formatted")
+    filters = [ln for ln in out.getvalue().splitlines() if ln.startswith("PartitionFilters")]
+    assert any("purchase_month" in ln and " IN (" in ln for ln in filters)
+    assert again.pending().count() == 0
