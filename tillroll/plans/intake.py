@@ -24,7 +24,6 @@ def receipt_status(spark: SparkSession, root: str) -> DataFrame:
     return receipts.receipt_status(receipt_text(spark, root))
 
 
-
 def manual_items(spark: SparkSession, root: str) -> DataFrame:
     return quality.manual_items(tables.manual_entries(spark, root))
 
