@@ -128,3 +128,27 @@ def test_single_user_top_lists_equal_per_user_lists(spark, root):
     per_user_fc = reports.spend_forecast_per_user(spark, root).where(F.col("user_id") == user).drop("user_id")
     assert [round(r.forecast, 6) for r in sorted(forecast_rows.collect())] == [
         round(r.forecast, 6) for r in sorted(per_user_fc.collect())]
+
+
+def test_period_report_agrees_with_the_single_queries(spark, scratch):
+    from tillroll.plans import period_report
+
+    root = os.path.join(data_dir(), "sf0.001")
+    summary = {r.user_id: r for r in period_report.period_report(spark, root, scratch).collect()}
+    users = {r.user_id for r in period_report.reported_users(spark, root).collect()}
+    assert set(summary) == users
+    top = {r.user_id: r for r in reports.top_price_increases_per_user(spark, root).where("rank = 1").collect()}
+    kpis = {r.user_id: r for r in reports.period_kpis_per_user(spark, root).collect()}
+    forecast_rows = {r.user_id: r for r in reports.spend_forecast_per_user(spark, root).where("h = 1").collect()}
+    for user, row in summary.items():
+        if user in top:
+            assert (row.top_increase_code, row.top_increase) == (top[user].code, top[user].description)
+            assert row.up_pct == pytest.approx(top[user].up_pct)
+        else:
+            assert row.top_increase is None
+        assert row.total == kpis[user].total and row.months == kpis[user].months
+        assert row.next_month == forecast_rows[user].month
+        assert row.next_forecast_k == pytest.approx(forecast_rows[user].forecast_k)
+    for section in ("price_table", "top_increases", "top_drops", "item_summary", "monthly_spend", "indicators",
+                    "trend", "timeline"):
+        assert spark.read.parquet(os.path.join(scratch, section)).count() > 0
