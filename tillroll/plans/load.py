@@ -162,9 +162,12 @@ class PurchaseLoad:
         if self._plan is None:
             path = f"{self.run_dir}/plan"
             planned = self._raw_plan() if callable(self._raw_plan) else self._raw_plan
-            self._check_ids(planned)
             planned.write.mode("overwrite").parquet(path)
-            self._plan = self.spark.read.parquet(path)
+            written = self.spark.read.parquet(path)
+            # Checked on the written plan, so the plan is computed once; nothing
+            # has been written to the target yet when a clash stops the load.
+            self._check_ids(written)
+            self._plan = written
         return self._plan
 
     def _check_ids(self, planned: DataFrame) -> None:
