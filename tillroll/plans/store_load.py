@@ -72,10 +72,9 @@ def load_submissions(spark: SparkSession, submissions: DataFrame, directory: Dir
     """
     run_dir = run_dir or new_run_dir(spark, "store-load")
     current = directory.current(spark)
-    decisions = decide_submissions(submissions, current)
-    _check_new_ids(decisions, current)
-    decisions.write.mode("overwrite").parquet(f"{run_dir}/decisions")
+    decide_submissions(submissions, current).write.mode("overwrite").parquet(f"{run_dir}/decisions")
     decided = spark.read.parquet(f"{run_dir}/decisions")
+    _check_new_ids(decided, current)
     append_inserted(spark, decided, directory)
     return decided.select("arrival", "outcome", "store_id")
 
