@@ -55,12 +55,25 @@ def decide_submissions(submissions: DataFrame, directory: DataFrame) -> DataFram
     return rows.withColumn("store_id", F.when(F.col("outcome") == INSERTED, stable_id("name", "city")))
 
 
-def _check_new_ids(decisions: DataFrame, directory: DataFrame) -> None:
-    inserted = decisions.where(F.col("outcome") == INSERTED).select("store_id")
-    clash = inserted.join(directory.select("store_id"), "store_id", "left_semi").limit(1).count()
-    repeated = inserted.groupBy("store_id").count().where(F.col("count") > 1).limit(1).count()
+def check_new_ids(decisions: DataFrame, directory: DataFrame) -> None:
+    """Refuse a load when a new store's id belongs to another (name, city): a hash clash.
+
+    A directory row with the same id and the same (name, city) is the store
+    itself, appended by an earlier attempt of the same load, and is no clash.
+    """
+    inserted = decisions.where(F.col("outcome") == INSERTED).select("store_id", "name", "city")
+    known = directory.select("store_id", F.col("name").alias("_name"), F.col("city").alias("_city"))
+    clash = (
+        inserted.join(known, "store_id")
+        .where((F.col("name") != F.col("_name")) | (F.col("city") != F.col("_city")))
+        .limit(1).count()
+    )
+    repeated = (
+        inserted.groupBy("store_id").agg(F.countDistinct("name", "city").alias("keys"))
+        .where(F.col("keys") > 1).limit(1).count()
+    )
     if clash or repeated:
-        raise RuntimeError("a new store id is already taken; load refused")
+        raise RuntimeError("a new store id belongs to another store; load refused")
 
 
 def load_submissions(spark: SparkSession, submissions: DataFrame, directory: Directory,
@@ -74,7 +87,7 @@ def load_submissions(spark: SparkSession, submissions: DataFrame, directory: Dir
     current = directory.current(spark)
     decide_submissions(submissions, current).write.mode("overwrite").parquet(f"{run_dir}/decisions")
     decided = spark.read.parquet(f"{run_dir}/decisions")
-    _check_new_ids(decided, current)
+    check_new_ids(decided, current)
     append_inserted(spark, decided, directory)
     return decided.select("arrival", "outcome", "store_id")
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll import schemas
-from tillroll.plans.store_load import Directory, append_inserted, decide_submissions
+from tillroll.plans.store_load import Directory, append_inserted, check_new_ids, decide_submissions
 from tillroll.session import new_run_dir
 from tillroll.sources import tables
 from tillroll.streaming.common import batch_path, latest_per_key, read_batches, run_until_caught_up, table_stream
@@ -35,6 +35,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, output:
         decisions = decide_submissions(batch, directory.current(spark)).select(*_DECISION_SCHEMA.fieldNames())
         decisions.write.mode("overwrite").parquet(batch_path(output, DECISIONS, batch_id))
         recorded = read_batches(spark, output, DECISIONS, _DECISION_SCHEMA).where(F.col("batch_id") == batch_id)
+    check_new_ids(recorded, directory.current(spark))
     append_inserted(spark, recorded, directory)
 
 
