@@ -136,3 +136,17 @@ def test_header_probe_reads_only_the_plan_months(spark, root, scratch):
     filters = [ln for ln in out.getvalue().splitlines() if ln.startswith("PartitionFilters")]
     assert any("purchase_month" in ln and " IN (" in ln for ln in filters)
     assert again.pending().count() == 0
+
+
+def test_store_id_clash_is_refused_but_a_replay_is_not(spark):
+    from tillroll import schemas
+    from tillroll.plans.store_load import check_new_ids
+
+    directory = spark.createDataFrame([(5, "Loja", "Recife", None, None, None, None, None, None)], schemas.STORES)
+    same = spark.createDataFrame([(1, "inserted", 5, "Loja", "Recife")], "arrival long, outcome string, store_id long, "
+                                 "name string, city string")
+    check_new_ids(same, directory)
+    other = spark.createDataFrame([(1, "inserted", 5, "Outra", "Recife")], "arrival long, outcome string, "
+                                  "store_id long, name string, city string")
+    with pytest.raises(RuntimeError):
+        check_new_ids(other, directory)
