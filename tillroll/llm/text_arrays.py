@@ -46,12 +46,21 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+class SpanHasher:
+    """Hashes slices of ``values``; a hash depends on the slice's content alone."""
+
+    def __init__(self, values: np.ndarray):
+        self.prefix = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum((values.astype(np.uint64) + np.uint64(1)) * _power(_BASE, len(values)), out=self.prefix[1:])
+        self.back = _power(pow(_BASE, -1, 1 << 64), len(values) + 1)
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.prefix[ends] - self.prefix[starts]) * self.back[starts] + (ends - starts).astype(np.uint64))
+
+
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each slice ``values[start:end]`` that depends on its content alone."""
-    prefix = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * _power(_BASE, len(values)), out=prefix[1:])
-    back = _power(pow(_BASE, -1, 1 << 64), len(values) + 1)
-    return mix((prefix[ends] - prefix[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+    """A hash of each slice ``values[start:end]``."""
+    return SpanHasher(values)(starts, ends)
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str = "text",
