@@ -11,7 +11,7 @@ KINDS = ("email", "ip", "card", "phone")
 
 #: Marks around matches and in place of the separators inside card numbers. Where a text has them itself, they are
 #: read as a control character, which belongs to no format either.
-OPEN, CLOSE, GAP = "", "", ""
+OPEN, CLOSE, GAP = "\uE000", "\uE001", "\uE002"
 
 #: Matches start where no shorter search could: at the start of a run of their characters, or right after the last
 #: match. This keeps the search linear on long runs.
