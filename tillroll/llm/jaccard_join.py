@@ -195,7 +195,7 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                       "group-members")
     own, other = F.pmod(F.xxhash64("id"), "blocks").cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     links = (
-        texts.join(members, "id")
+        texts.join(members.hint("merge"), "id")  # members grow with the corpus, so they are never broadcast
         .mapInArrow(_sets, "id long, component long, blocks int, shingles array<long>")
         .withColumn("own", own).withColumn("other", other)
         .groupBy("component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
