@@ -156,8 +156,11 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .agg(F.collect_set(F.struct("start", "rank", "end")).alias("more")))
     plain = F.transform("fixed", lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"),
                                                     s["end"].alias("end")))
-    counts = [F.size(F.filter("fixed", lambda s, rank=rank: s["rank"] == rank)).cast("long").alias(f"n_{kind}")
-              for rank, kind in enumerate(KINDS)]
+
+    def count(rank: int) -> Column:
+        return F.size(F.filter("fixed", lambda span: span["rank"] == rank)).cast("long")
+
+    counts = [count(rank).alias(f"n_{kind}") for rank, kind in enumerate(KINDS)]
     return scanned.drop("loose").join(more, "row", "left").select(
         F.col("id").alias(id_col), *counts, _listed(plain).alias("base_spans"),
         F.when(F.col("more").isNull(), _listed(plain)).otherwise(_listed(F.concat(plain, "more"))).alias("spans"))
