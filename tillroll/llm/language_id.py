@@ -21,6 +21,8 @@ MAX_PIECE = 12
 #: What a letter costs that no known piece covers.
 UNKNOWN = 1e-7
 UNDETERMINED = "und"
+#: Distinct words whose scores a task remembers.
+CACHE_WORDS = 500_000
 
 
 def letter_pieces(model_file: str) -> list[str]:
@@ -44,6 +46,7 @@ class PieceModel:
         self.chance[-2] = UNKNOWN
         self.chance[-1] = 0
         self.is_letter = codepoint_classes() == LETTER
+        self.known: dict[int, np.ndarray] = {}
 
     def words(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The letter runs of lower-cased texts: code points, first and last place, text."""
@@ -125,8 +128,14 @@ class PieceModel:
         points, start, end, text = self.words(texts)
         if not len(start) or not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        _, first, same = np.unique(span_hashes(points, start, end), return_index=True, return_inverse=True)
-        scores = self.score(points, start[first], end[first])
+        names, first, same = np.unique(span_hashes(points, start, end), return_index=True, return_inverse=True)
+        if len(self.known) > CACHE_WORDS:
+            self.known.clear()
+        names = names.tolist()
+        new = np.array([i for i, name in enumerate(names) if name not in self.known], np.int64)
+        self.known.update(zip((names[i] for i in new), self.score(points, start[first[new]], end[first[new]]),
+                              strict=True))
+        scores = np.array([self.known[name] for name in names])
         total = np.stack([np.bincount(text, scores[same, k], len(texts)) for k in range(len(self.languages))], axis=1)
         best = total.argmax(axis=1)
         share = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
