@@ -122,20 +122,25 @@ def test_repeating_a_step_adds_nothing(spark, root, scratch):
     assert _counts(spark, target) == counts
 
 
-def test_header_probe_reads_only_the_plan_months(spark, root, scratch):
-    import contextlib
-    import io
-
+def test_key_sent_again_with_another_date_adds_nothing(spark, root, scratch):
     target = load.Target(scratch)
     manifest, pages = tables.manifest(spark, root), tables.receipt_pages(spark, root)
     load.receipt_load(spark, manifest, pages, target).run()
-    again = load.receipt_load(spark, manifest, pages, target)
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        again.pending().explain("formatted")
-    filters = [ln for ln in out.getvalue().splitlines() if ln.startswith("PartitionFilters")]
-    assert any("purchase_month" in ln and " IN (" in ln for ln in filters)
+    counts = _counts(spark, target)
+    moved = manifest.withColumn("purchase_date", F.date_add("purchase_date", -70))
+    again = load.receipt_load(spark, moved, pages, target)
     assert again.pending().count() == 0
+    again.run()
+    assert _counts(spark, target) == counts
+
+
+def test_load_with_lost_items_fails(spark, root, scratch):
+    job = load.receipt_load(spark, tables.manifest(spark, root), tables.receipt_pages(spark, root),
+                            load.Target(scratch))
+    rows = job._item_rows
+    job._item_rows = lambda pending: rows(pending).where("line_no != 1")
+    with pytest.raises(RuntimeError, match="items saved differ"):
+        job.run()
 
 
 def test_store_id_clash_is_refused_but_a_replay_is_not(spark):

@@ -8,6 +8,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
 from tillroll import schemas
 from tillroll.operators.batches import discount_check, purchase_totals
 from tillroll.operators.quality import contact_email_audit, manual_items, store_validation
@@ -129,3 +131,21 @@ def test_line_total_too_large_for_money_is_a_bad_price(spark):
     out = {r.line_no: r for r in manual_items(spark.createDataFrame(rows, schemas.MANUAL_ENTRIES)).collect()}
     assert out[1].reject_reason == "bad_price" and out[1].line_total is None
     assert out[2].line_total == D("6")
+
+
+def test_numbering_a_large_table_with_extra_columns(spark):
+    from tillroll.operators.common import number_within
+
+    rows = spark.range(300_000).selectExpr("id % 7 AS k", "xxhash64(id) AS n", "repeat('x', 20) AS extra", "id AS d")
+    got = number_within(rows, "k", ["n", "d"], "pos").select("k", "pos").groupBy("k").agg(
+        F.count("*").alias("rows"), F.count_distinct("pos").alias("numbers"), F.max("pos").alias("last"))
+    assert all(r.rows == r.numbers == r.last for r in got.collect())
+    assert sum(r.rows for r in got.collect()) == 300_000
+
+
+def test_no_months_give_no_trend_and_no_forecast(spark):
+    from tillroll.operators.forecast import spend_forecast, spend_trend
+
+    none = spark.createDataFrame([], "month date, spend decimal(18,4), idx int")
+    trend = spend_trend(none, by=())
+    assert trend.count() == 0 and spend_forecast(trend, by=()).count() == 0

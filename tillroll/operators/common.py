@@ -8,17 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest store directory we are willing to ship to every executor. The
-# directory is a fixed list of shops that does not grow with purchase volume;
-# (store_id, name, city) rows take well under 100 bytes, so this bound keeps a
-# broadcast below a few tens of megabytes.
-STORE_BROADCAST_MAX_ROWS = 500_000
-
-# Largest set of period headers (user, purchase, date, store name and city,
-# about 120 bytes a row) shipped to every executor for the item join. Beyond
-# it the join shuffles both sides on (user_id, purchase_id), where adaptive
-# execution splits any oversized partition.
-HEADER_BROADCAST_MAX_ROWS = 200_000
+from tillroll.session import new_run_dir
 
 DateLike = dt.date | str
 
@@ -51,22 +41,6 @@ def headers_in_period(purchases: DataFrame, start: DateLike, end: DateLike) -> D
     return purchases.where(cond)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the frame is
-    returned unmarked, so the join falls back to a shuffle join that adaptive
-    execution can still convert or split at run time.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def by_cols(by: Sequence[str]) -> list[Column]:
-    return [F.col(c) for c in by]
-
-
 def number_within(df: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
     """Number rows 1..k within each ``key`` in ``order``, without one task per key.
 
@@ -75,7 +49,8 @@ def number_within(df: DataFrame, key: str, order: Sequence[str], name: str) -> D
     rows are range-partitioned on (key, order), which spreads a large key over
     several sorted partitions. Each partition's run of a key gets its offset
     from a small aggregate of per-partition counts, and rows are numbered
-    within that run. Rows tied on every order column must be identical for the
+    within that run. The spread rows are written first: evaluated twice, they
+    could be cut into different ranges. Rows tied on every order column must be identical for the
     numbering to be deterministic.
     """
     cols = [key, *order]
@@ -85,6 +60,9 @@ def number_within(df: DataFrame, key: str, order: Sequence[str], name: str) -> D
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
+    path = new_run_dir(df.sparkSession, "numbered")
+    spread.write.parquet(path)
+    spread = df.sparkSession.read.schema(spread.schema).parquet(path)
     runs = spread.groupBy(key, "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = runs.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))

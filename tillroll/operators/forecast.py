@@ -18,7 +18,7 @@ def spend_trend(indexed: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFra
     Input rows carry ``month``, ``spend`` and ``idx`` (see ``month_index``). The
     fit is a pair of built-in aggregates, so every group is fitted in one
     partial-and-final aggregation. A single month gives slope 0 and an
-    intercept equal to its spend, a flat line.
+    intercept equal to its spend, a flat line. No months give no row.
     """
     y = F.col("spend").cast("double")
     x = F.col("idx").cast("double")
@@ -30,7 +30,7 @@ def spend_trend(indexed: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFra
         F.avg(y).alias("_mean"),
     )
     single = F.col("months") == 1
-    return fit.select(
+    return fit.where(F.col("months") > 0).select(
         *by, "months", "last_month",
         F.when(single, F.lit(0.0)).otherwise(F.col("_slope")).alias("slope"),
         F.when(single, F.col("_mean")).otherwise(F.col("_intercept")).alias("intercept"),

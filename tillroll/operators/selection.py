@@ -10,11 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.common import (
-    HEADER_BROADCAST_MAX_ROWS,
-    STORE_BROADCAST_MAX_ROWS,
     DateLike,
     as_date,
-    bounded_broadcast,
     headers_in_period,
 )
 
@@ -87,9 +84,8 @@ def recent_purchases(purchases: DataFrame, as_of: DateLike, start: DateLike | No
 
 
 def store_names(stores: DataFrame) -> DataFrame:
-    """(store_id, store_name, city), broadcast when the directory is small enough."""
-    dim = stores.select("store_id", F.col("name").alias("store_name"), "city")
-    return bounded_broadcast(dim, STORE_BROADCAST_MAX_ROWS)
+    """(store_id, store_name, city) of the directory."""
+    return stores.select("store_id", F.col("name").alias("store_name"), "city")
 
 
 def purchase_details(items: DataFrame, purchases: DataFrame, stores: DataFrame,
@@ -97,10 +93,9 @@ def purchase_details(items: DataFrame, purchases: DataFrame, stores: DataFrame,
     """Each line item of the period with its purchase date and its store's name and city.
 
     The period filter reaches the header scan, headers meet the (small, fixed)
-    store directory through a broadcast join, which also keeps the store with
-    most purchases from forming one hot shuffle partition, and items then join
-    their headers on (user_id, purchase_id): by broadcasting the headers when
-    the period holds few enough of them, else by a shuffle join. Items without
+    store directory, and items then join their headers on (user_id,
+    purchase_id). Spark chooses both joins by the measured size of their sides,
+    and splits the partition of a busy store or user where it shuffles. Items without
     a header in the period, and headers with a missing or unknown store, give
     nothing.
     """
@@ -110,7 +105,6 @@ def purchase_details(items: DataFrame, purchases: DataFrame, stores: DataFrame,
         .join(store_names(stores), "store_id")
         .drop("store_id")
     )
-    headers = bounded_broadcast(headers, HEADER_BROADCAST_MAX_ROWS)
     return items.join(headers, ["user_id", "purchase_id"]).select(*DETAIL_COLUMNS)
 
 
@@ -138,7 +132,7 @@ def daily_spend_series(purchases: DataFrame, start: DateLike, end: DateLike) ->
 
 def active_stores(stores: DataFrame, purchases: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
     """Stores with at least one purchase in the period, in name order, ties by id."""
-    used = headers_in_period(purchases, start, end).select("store_id")
+    used = headers_in_period(purchases, start, end).select("store_id").distinct()  # a busy store is one row
     return (
         stores.select("store_id", "name", "city")
         .join(used, "store_id", "left_semi")
@@ -151,7 +145,7 @@ def selected_store_ids(stores: DataFrame, names: Sequence[str] | None) -> DataFr
     ids = stores.select("store_id", "name")
     if names is not None:
         ids = ids.where(F.col("name").isin(list(names))) if names else ids.where(F.lit(False))
-    return bounded_broadcast(ids.select("store_id"), STORE_BROADCAST_MAX_ROWS)
+    return ids.select("store_id")
 
 
 def purchases_by_store(purchases: DataFrame, stores: DataFrame, names: Sequence[str] | None,

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.labels import store_address
 from tillroll.functions.text import strip_text
-from tillroll.operators.common import STORE_BROADCAST_MAX_ROWS, bounded_broadcast
 from tillroll.operators.quality import store_error
 
 STRIPPED_FIELDS = ["name", "city", "tax_id", "street", "street_number", "postal_code"]
@@ -36,8 +35,7 @@ def new_stores(candidates: DataFrame, stores: DataFrame) -> DataFrame:
     """
     stripped = candidates.select("arrival", strip_text("name").alias("name"), strip_text("city").alias("city"))
     firsts = stripped.groupBy("name", "city").agg(F.min("arrival").alias("arrival")).withColumn("_first", F.lit(True))
-    directory = bounded_broadcast(
-        stores.select("name", "city").distinct().withColumn("_known", F.lit(True)), STORE_BROADCAST_MAX_ROWS)
+    directory = stores.select("name", "city").distinct().withColumn("_known", F.lit(True))
     marked = stripped.join(firsts, ["name", "city", "arrival"], "left").join(directory, ["name", "city"], "left")
     is_new = F.col("_first").isNotNull() & F.col("_known").isNull()
     return marked.select("arrival", "name", "city", F.when(is_new, "new").otherwise("duplicate").alias("outcome"))

@@ -17,8 +17,9 @@ finishes the work without duplicates:
    key, and the rejected keys or lines with their reasons.
 
 A key whose header exists is loaded and is skipped, so a second run adds
-nothing. Probes of the stored tables only touch derived ids (see
-``tillroll.functions.ids``) and only the months the plan covers.
+nothing, whatever date the key comes with. Probes of the stored tables only
+touch derived ids (see ``tillroll.functions.ids``). A load whose own items are
+not all stored fails.
 """
 
 from __future__ import annotations
@@ -156,6 +157,7 @@ class PurchaseLoad:
         self._item_rows = item_rows
         self._rejected_lines = rejected_lines
         self._plan: DataFrame | None = None
+        self._pending_path = f"{self.run_dir}/pending"
 
     # Step 1
     def plan(self) -> DataFrame:
@@ -179,31 +181,15 @@ class PurchaseLoad:
         if clashes:
             raise RuntimeError("two source keys hash to one purchase id; load refused")
 
-    def _headers_of_plan_months(self) -> DataFrame:
-        """Derived-id headers of the target, read only from the months the plan covers.
-
-        The months are a short, calendar-bounded list, so they are brought to
-        the driver and become a partition filter: no other month folder is
-        listed or read.
-        """
-        months = [r[0] for r in self.plan().where(F.col("status") == LOADED)
-                  .select(F.trunc("purchase_date", "month")).distinct().collect()]
-        headers = _derived_headers(self.spark, self.target)
-        return headers.where(F.col(sinks.MONTH_COLUMN).isin(months)) if months else headers.where(F.lit(False))
-
     def pending(self) -> DataFrame:
         """Planned keys that still have no header in the target, checked anew on every call."""
-        current = self._headers_of_plan_months().select("purchase_id", sinks.MONTH_COLUMN)
-        return (
-            self.plan().where(F.col("status") == LOADED)
-            .withColumn(sinks.MONTH_COLUMN, F.trunc("purchase_date", "month"))
-            .join(current, ["purchase_id", sinks.MONTH_COLUMN], "left_anti")
-            .drop(sinks.MONTH_COLUMN)
-        )
+        current = _derived_headers(self.spark, self.target).select("purchase_id")
+        return self.plan().where(F.col("status") == LOADED).join(current, "purchase_id", "left_anti")
 
     # Step 2
     def write_items(self) -> None:
-        pending = self.pending()
+        self.pending().write.mode("overwrite").parquet(self._pending_path)
+        pending = self.spark.read.parquet(self._pending_path)
         rows = self._item_rows(pending)
         stored = _derived_items(self.spark, self.target).select("purchase_id", "line_no").join(
             pending.select("purchase_id"), "purchase_id", "left_semi")
@@ -245,7 +231,9 @@ class PurchaseLoad:
         self.plan()
         self.write_items()
         self.write_headers()
-        self.write_audit()
+        written = self.spark.read.parquet(self._pending_path).select("purchase_id")
+        if not self.write_audit().join(written, "purchase_id", "left_semi").where(~F.col("complete")).isEmpty():
+            raise RuntimeError(f"items saved differ from items submitted; see {self.target.audit}")
         return self.result()
 
 
