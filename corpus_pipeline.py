@@ -17,12 +17,12 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that have no letters or no clear language."""
+    """Drop documents that have no text, no letters or no clear language. Each row is judged by itself."""
     model = language_id.train_language_model(docs.where(~queries.held_out()),
                                              queries.tokenizer_file("piece_bpe_32k.model"))
-    known = language_id.identify_languages(docs, model).where(
-        (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
-    return docs.join(known.select("doc_id").distinct(), "doc_id", "left_semi")
+    judged = language_id.identify_languages(docs.select(F.struct("*").alias("page"), "text"), model, id_col="page")
+    return judged.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
+                        ).select("page.*")
 
 
 def drop_site_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,13 +31,16 @@ def drop_site_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = jaccard_join.jaccard_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Keep the document with the smallest id of each group of near copies.
+
+    Rows that share an id are one document and stay together. A document without an id is in no group and stays.
+    """
+    copies = jaccard_join.jaccard_groups(docs).where("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(written(copies, "copies"), "doc_id", "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
+    """Drop documents that contain a benchmark item. One without an id can't be named as a finding and stays."""
     leaks = decontaminate.benchmark_leaks(docs, queries.table(spark, folder, "benchmark"))
     return docs.join(written(leaks.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti")
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.llm.codepoints import LETTER, codepoint_classes, codepoints
 from tillroll.llm.text_arrays import KeyIndex, SpanHasher, chunks, span_hashes
@@ -194,8 +195,8 @@ def identify_languages(docs: DataFrame, model: PieceModel, id_col: str = "doc_id
     The text's letter runs are scored in each language with a forward pass over
     all their segmentations into pieces of the vocabulary.
 
-    Returns ``id_col``, lang_pred and score, the language's probability among the
-    model's. ``und`` with score 0 stands for a null text, one without a letter,
+    Returns ``id_col``, which may be of any type, even a struct of the whole row,
+    lang_pred and score, the language's probability among the model's. ``und`` with score 0 stands for a null text, one without a letter,
     and a model that has learned no language. Equal scores go to the language
     first in the alphabet. Repeated rows and null ids are judged like any other.
     """
@@ -207,5 +208,6 @@ def identify_languages(docs: DataFrame, model: PieceModel, id_col: str = "doc_id
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(langs, pa.string()), pa.array(scores)],
                                              ["id", "lang_pred", "score"])
 
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        predict, "id long, lang_pred string, score double").withColumnRenamed("id", id_col)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    result = StructType([texts.schema["id"]]).add("lang_pred", "string").add("score", "double")
+    return texts.mapInArrow(predict, result).withColumnRenamed("id", id_col)
