@@ -152,3 +152,12 @@ def test_period_report_agrees_with_the_single_queries(spark, scratch):
     for section in ("price_table", "top_increases", "top_drops", "item_summary", "monthly_spend", "indicators",
                     "trend", "timeline"):
         assert spark.read.parquet(os.path.join(scratch, section)).count() > 0
+
+
+def test_cleaned_tables_hold_no_retry(spark, scratch):
+    root = os.path.join(data_dir(), "sf0.01")
+    retries = layout.retried_load_cleanup(spark, root, scratch).count()
+    assert retries > 0
+    left = spark.read.parquet(f"{scratch}/purchases.parquet").count()
+    assert left == spark.read.parquet(f"{root}/purchases.parquet").count() - retries
+    assert layout.retried_load_cleanup(spark, scratch).count() == 0

@@ -105,3 +105,44 @@ def price_change_labels(increases: DataFrame, drops: DataFrame, by: Sequence[str
     down = drops.select(*by, F.lit("drop").alias("direction"), "rank", "code", "description",
                         percent_label("down_pct").alias("label"))
     return up.unionByName(down)
+
+
+def store_price_comparison(details: DataFrame) -> DataFrame:
+    """What each product costs on average at each store name, against the cheapest one.
+
+    Only products bought at two or more store names can be compared. Prices are
+    summed per product and store before the shuffle, so the window over a
+    product holds one row per store name.
+    """
+    product = Window.partitionBy("code", "description")
+    means = details.dropna(subset=["code", "description", "unit_price"]).groupBy(
+        "code", "description", "store_name").agg(
+        F.count(F.lit(1)).alias("n"), exact_mean("unit_price").alias("mean_price"))
+    compared = means.withColumn("cheapest_price", F.min("mean_price").over(product)).withColumn(
+        "names", F.count(F.lit(1)).over(product))
+    above = F.lit(100.0) * (F.col("mean_price") - F.col("cheapest_price")) / F.col("cheapest_price")
+    return compared.where("names > 1").select(
+        "code", "description", "store_name", "n", "mean_price", "cheapest_price",
+        F.when(F.col("cheapest_price") != 0, above).alias("above_pct"))
+
+
+def price_change_between_purchases(details: DataFrame) -> DataFrame:
+    """How the price that a user pays for a product moves from one purchase date to the next.
+
+    A date's price is the highest of that date, so repeated rows change nothing.
+    Products with prices on a single date are left out. A change from a price
+    of zero is undefined.
+    """
+    product = ["user_id", "code", "description"]
+    daily = details.dropna(subset=["code", "description", "unit_price"]).groupBy(*product, "purchase_date").agg(
+        F.max("unit_price").alias("price"))
+    earlier = F.lag("price").over(Window.partitionBy(*product).orderBy("purchase_date"))
+    change = F.lit(100.0) * (F.col("price") - F.col("earlier")).cast("double") / F.col("earlier").cast("double")
+    changes = daily.withColumn("earlier", earlier).withColumn("change", F.when(F.col("earlier") != 0, change))
+    last = F.max_by(F.struct("price", "change"), "purchase_date")
+    return changes.groupBy(*product).agg(
+        F.count(F.lit(1)).alias("dates"), F.max("purchase_date").alias("last_date"), last.alias("last"),
+        F.max("change").alias("max_change_pct"), F.min("change").alias("min_change_pct"),
+    ).where("dates > 1").select(
+        *product, "dates", "last_date", F.col("last.price").alias("last_price"),
+        F.col("last.change").alias("last_change_pct"), "max_change_pct", "min_change_pct")

@@ -20,6 +20,8 @@ from tillroll.sources import tables
 
 YEAR_START = dt.date(2025, 1, 1)
 YEAR_END = dt.date(2025, 12, 31)
+#: A period that holds every purchase.
+FIRST_DAY, LAST_DAY = dt.date(1000, 1, 1), dt.date(9999, 12, 31)
 AS_OF = dt.date(2026, 6, 30)
 SELECTED_STORES = ("Super Sol", "Mercado Bom Preço")
 ONE_STORE = ("Super Sol",)
@@ -165,6 +167,16 @@ def price_change_labels(spark: SparkSession, root: str, start: DateLike = YEAR_S
     return prices.price_change_labels(prices.top_price_increases(variation), prices.top_price_drops(variation))
 
 
+def store_price_comparison(spark: SparkSession, root: str, start: DateLike = YEAR_START,
+                           end: DateLike = YEAR_END) -> DataFrame:
+    return prices.store_price_comparison(details(spark, root, start, end))
+
+
+def price_change_between_purchases(spark: SparkSession, root: str, start: DateLike = FIRST_DAY,
+                                   end: DateLike = LAST_DAY) -> DataFrame:
+    return prices.price_change_between_purchases(details(spark, root, start, end))
+
+
 # Spending
 
 def monthly_spend(spark: SparkSession, root: str, start: DateLike = YEAR_START, end: DateLike = YEAR_END) -> DataFrame:

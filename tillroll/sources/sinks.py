@@ -16,6 +16,7 @@ from tillroll import schemas
 
 MONTH_COLUMN = "purchase_month"
 PURCHASES_BY_MONTH = T.StructType([*schemas.PURCHASES.fields, T.StructField(MONTH_COLUMN, T.DateType(), True)])
+ITEMS_BY_MONTH = T.StructType([*schemas.PURCHASE_ITEMS.fields, T.StructField(MONTH_COLUMN, T.DateType(), True)])
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -47,6 +48,21 @@ def read_purchases_by_month(spark: SparkSession, path: str) -> DataFrame:
     return read_or_empty(spark, path, PURCHASES_BY_MONTH)
 
 
+def write_items_by_month(items: DataFrame, purchases: DataFrame, path: str) -> None:
+    """Write items partitioned by the month of their purchase, replacing the table.
+
+    Rows are rebalanced by month: small months share a task, and adaptive
+    execution splits large ones, so the number of files follows the data.
+    """
+    months = with_purchase_month(purchases).select("user_id", "purchase_id", MONTH_COLUMN)
+    rows = items.join(months, ["user_id", "purchase_id"], "left").select(*ITEMS_BY_MONTH.fieldNames())
+    rows.hint("rebalance", MONTH_COLUMN).write.mode("overwrite").partitionBy(MONTH_COLUMN).parquet(path)
+
+
+def read_items_by_month(spark: SparkSession, path: str) -> DataFrame:
+    return read_or_empty(spark, path, ITEMS_BY_MONTH)
+
+
 def append_items(items: DataFrame, path: str) -> None:
     items.select(*schemas.PURCHASE_ITEMS.fieldNames()).write.mode("append").parquet(path)
 
