@@ -30,15 +30,17 @@ def in_period(col: Column | str, start: DateLike, end: DateLike) -> Column:
 def headers_in_period(purchases: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
     """Headers dated from ``start`` to ``end``, both inclusive.
 
-    On a table partitioned by ``purchase_month`` the same bounds are also
-    applied to the month, so whole month folders outside the period are never
-    listed or read.
+    Only the period's months are read of a table partitioned by month.
     """
-    cond = in_period("purchase_date", start, end)
-    if "purchase_month" in purchases.columns:
-        lo, hi = as_date(start).replace(day=1), as_date(end).replace(day=1)
-        cond = cond & F.col("purchase_month").between(F.lit(lo), F.lit(hi))
-    return purchases.where(cond)
+    return in_months_of(purchases.where(in_period("purchase_date", start, end)), start, end)
+
+
+def in_months_of(rows: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
+    """The rows in the month folders that a period touches; all rows of a table without month folders."""
+    if "purchase_month" not in rows.columns:
+        return rows
+    lo, hi = as_date(start).replace(day=1), as_date(end).replace(day=1)
+    return rows.where(F.col("purchase_month").between(F.lit(lo), F.lit(hi)))
 
 
 def number_within(df: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:

@@ -13,6 +13,7 @@ from tillroll.operators.common import (
     DateLike,
     as_date,
     headers_in_period,
+    in_months_of,
 )
 
 DETAIL_COLUMNS = [
@@ -36,7 +37,7 @@ def purchases_in_period(purchases: DataFrame, start: DateLike, end: DateLike, or
     Headers with a missing or unknown store are kept; retried duplicate headers
     are kept as stored.
     """
-    rows = headers_in_period(purchases, start, end)
+    rows = headers_in_period(purchases, start, end).select(*HEADER_COLUMNS)
     return rows.orderBy("purchase_date") if ordered else rows
 
 
@@ -105,7 +106,7 @@ def purchase_details(items: DataFrame, purchases: DataFrame, stores: DataFrame,
         .join(store_names(stores), "store_id")
         .drop("store_id")
     )
-    return items.join(headers, ["user_id", "purchase_id"]).select(*DETAIL_COLUMNS)
+    return in_months_of(items, start, end).join(headers, ["user_id", "purchase_id"]).select(*DETAIL_COLUMNS)
 
 
 def details_by_store(details: DataFrame, names: Sequence[str] | None) -> DataFrame:

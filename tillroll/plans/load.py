@@ -49,17 +49,20 @@ RESULT_COLUMNS = {
 
 @dataclass(frozen=True)
 class Target:
-    """Where a load writes: the stored tables plus its audit and quarantine logs."""
+    """Where a load writes: the tables that reports read, plus its audit and quarantine logs.
+
+    Tables that exist already must be partitioned by month (see ``tillroll.plans.layout``).
+    """
 
     root: str
 
     @property
     def purchases(self) -> str:
-        return f"{self.root}/purchases"
+        return tables.table_path(self.root, "purchases")
 
     @property
     def items(self) -> str:
-        return f"{self.root}/purchase_items"
+        return tables.table_path(self.root, "purchase_items")
 
     @property
     def audit(self) -> str:
@@ -224,6 +227,10 @@ class PurchaseLoad:
                 f"{self.target.quarantine}/{self.kind}_lines")
         return self.spark.read.parquet(self.target.audit).where(F.col("run_id") == self.run_id).drop("run_id", "kind")
 
+    def added(self) -> DataFrame:
+        """The planned keys whose purchases this load had still to write."""
+        return self.spark.read.parquet(self._pending_path)
+
     def result(self) -> DataFrame:
         return self.plan().select(*RESULT_COLUMNS[self.kind])
 
@@ -231,8 +238,7 @@ class PurchaseLoad:
         self.plan()
         self.write_items()
         self.write_headers()
-        written = self.spark.read.parquet(self._pending_path).select("purchase_id")
-        if not self.write_audit().join(written, "purchase_id", "left_semi").where(~F.col("complete")).isEmpty():
+        if not self.write_audit().join(self.added().select("purchase_id"), "purchase_id", "left_semi").where(~F.col("complete")).isEmpty():
             raise RuntimeError(f"items saved differ from items submitted; see {self.target.audit}")
         return self.result()
 
@@ -257,8 +263,8 @@ def receipt_load(spark: SparkSession, manifest: DataFrame, pages: DataFrame, tar
         return spark.read.parquet(f"{load.run_dir}/parsed_items")
 
     def rows(pending: DataFrame) -> DataFrame:
-        keys = pending.select(F.col("source_key").alias("receipt_id"), "purchase_id", "user_id")
-        return parsed().join(keys, "receipt_id").select("purchase_id", "user_id", *batches.ITEM_FIELDS)
+        keys = pending.select(F.col("source_key").alias("receipt_id"), "purchase_id", "user_id", "purchase_date")
+        return parsed().join(keys, "receipt_id").select("purchase_id", "user_id", "purchase_date", *batches.ITEM_FIELDS)
 
     load = PurchaseLoad(spark, "receipt", plan, rows, target, run_dir)
     return load
@@ -270,8 +276,8 @@ def manual_load(spark: SparkSession, manifest: DataFrame, entries: DataFrame, ta
     lines = batches.accepted_manual_lines(manifest, entries)
 
     def rows(pending: DataFrame) -> DataFrame:
-        return lines.join(pending.select("source_key", "purchase_id", "user_id"), "source_key").select(
-            "purchase_id", "user_id", *batches.ITEM_FIELDS)
+        keys = pending.select("source_key", "purchase_id", "user_id", "purchase_date")
+        return lines.join(keys, "source_key").select("purchase_id", "user_id", "purchase_date", *batches.ITEM_FIELDS)
 
     keys = batches.distinct_manifest(manifest, batches.MANUAL).select("source_key")
     rejected = manual_items(entries.join(keys, "source_key", "left_semi")).where(F.col("reject_reason").isNotNull())

@@ -1,8 +1,10 @@
 """Writing and re-reading the tables the jobs produce.
 
-Stored purchases are partitioned by ``purchase_month`` (the first day of the
-purchase's month), so a report's date filter prunes whole folders. Items are
-never partitioned by user: one heavy user would make one huge partition.
+Purchases and their items are partitioned by ``purchase_month`` (the first day
+of the purchase's month), so a report's date filter prunes whole folders. They
+are never partitioned by user: one heavy user would make one huge partition.
+Rows are rebalanced by month before a write: small months share a task, and
+adaptive execution splits large ones, so the number of files follows the data.
 """
 
 from __future__ import annotations
@@ -34,14 +36,12 @@ def with_purchase_month(purchases: DataFrame) -> DataFrame:
 
 
 def write_purchases_by_month(purchases: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write headers partitioned by purchase month.
+    """Write headers partitioned by purchase month."""
+    _write_by_month(with_purchase_month(purchases.select(*schemas.PURCHASES.fieldNames())), path, mode)
 
-    Each task sorts its own rows by month, so it keeps one open file at a time
-    and writes one file per month it holds. There is no shuffle: clustering by
-    month would send a whole month, a large share of all rows, to one task.
-    """
-    rows = with_purchase_month(purchases.select(*schemas.PURCHASES.fieldNames()))
-    rows.sortWithinPartitions(MONTH_COLUMN).write.mode(mode).partitionBy(MONTH_COLUMN).parquet(path)
+
+def _write_by_month(rows: DataFrame, path: str, mode: str) -> None:
+    rows.hint("rebalance", MONTH_COLUMN).write.mode(mode).partitionBy(MONTH_COLUMN).parquet(path)
 
 
 def read_purchases_by_month(spark: SparkSession, path: str) -> DataFrame:
@@ -49,26 +49,19 @@ def read_purchases_by_month(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_items_by_month(items: DataFrame, purchases: DataFrame, path: str) -> None:
-    """Write items partitioned by the month of their purchase, replacing the table.
-
-    Rows are rebalanced by month: small months share a task, and adaptive
-    execution splits large ones, so the number of files follows the data.
-    """
+    """Write items partitioned by the month of their purchase, replacing the table."""
     months = with_purchase_month(purchases).select("user_id", "purchase_id", MONTH_COLUMN)
     rows = items.join(months, ["user_id", "purchase_id"], "left").select(*ITEMS_BY_MONTH.fieldNames())
-    rows.hint("rebalance", MONTH_COLUMN).write.mode("overwrite").partitionBy(MONTH_COLUMN).parquet(path)
-
-
-def read_items_by_month(spark: SparkSession, path: str) -> DataFrame:
-    return read_or_empty(spark, path, ITEMS_BY_MONTH)
+    _write_by_month(rows, path, "overwrite")
 
 
 def append_items(items: DataFrame, path: str) -> None:
-    items.select(*schemas.PURCHASE_ITEMS.fieldNames()).write.mode("append").parquet(path)
+    """Append items that carry the date of their purchase."""
+    _write_by_month(with_purchase_month(items).select(*ITEMS_BY_MONTH.fieldNames()), path, "append")
 
 
 def read_items(spark: SparkSession, path: str) -> DataFrame:
-    return read_or_empty(spark, path, schemas.PURCHASE_ITEMS)
+    return read_or_empty(spark, path, ITEMS_BY_MONTH)
 
 
 def tenant_append(rows: DataFrame, user_id: str | None, path: str) -> None:

@@ -1,7 +1,8 @@
 """Read the stored and incoming tables with their declared schemas.
 
 A table lives at ``<root>/<name>.parquet``: a single Parquet file or a folder of
-them. Declaring the schema skips inference and makes a missing or retyped
+them. Purchases and items may be partitioned by month, as loads write them;
+they then have a ``purchase_month`` column too. Declaring the schema skips inference and makes a missing or retyped
 column an error at read time rather than a wrong answer later.
 """
 
