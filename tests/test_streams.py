@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -49,11 +50,27 @@ def test_monthly_stream_with_late_rows_and_restart(spark, root):
 
 def test_receipt_stream_equals_batch_load(spark, root, scratch):
     src = tempfile.mkdtemp(prefix="receipt-src-")
-    _split(root, "receipt_pages", src, 3, [("receipt_id", "descending")])
+    # In page order, so that the pages of one receipt come in different files.
+    _split(root, "receipt_pages", src, 3, [("page_no", "descending"), ("receipt_id", "ascending")])
     _split(root, "manifest", src, 2)
+    late = os.path.join(src, "late")
+    os.makedirs(late)
+    os.rename(os.path.join(src, "receipt_pages-002.parquet"), os.path.join(late, "receipt_pages-002.parquet"))
     out = os.path.join(scratch, "stream")
     target = load.Target(os.path.join(scratch, "stream_tables"))
-    run_until_caught_up(receipts.start_receipt_stream(spark, src, src, out, target, files_per_batch=1))
+
+    def record():
+        for name in receipts.ARRIVING:
+            run_until_caught_up(receipts.start_recording(spark, name, src, out, files_per_batch=1))
+
+    started = dt.datetime.now(dt.timezone.utc)
+    record()
+    receipts.load_arrived(spark, out, target, quiet_since=started)  # everything is new, so nothing may load yet
+    assert receipts.current_receipt_status(spark, out).count() == 0
+    os.rename(os.path.join(late, "receipt_pages-002.parquet"), os.path.join(src, "receipt_pages-002.parquet"))
+    record()  # resumes from its saved progress
+    receipts.load_arrived(spark, out, target)
+    receipts.load_arrived(spark, out, target)  # a repeated load adds nothing
     got = receipts.current_receipt_status(spark, out).collect()
     batch_target = load.Target(os.path.join(scratch, "batch_tables"))
     expected = load.receipt_load(spark, tables.manifest(spark, root), tables.receipt_pages(spark, root),

@@ -43,10 +43,10 @@ def read_batches(spark: SparkSession, output: str, part: str, schema: T.StructTy
         raise
 
 
-def latest_per_key(batches: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """The value columns of each key's most recent batch, as one aggregate."""
-    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_latest")
-    return batches.groupBy(*keys).agg(latest).select(*keys, *[F.col("_latest")[v].alias(v) for v in values])
+def latest_per_key(rows: DataFrame, keys: list[str], values: list[str], order: str = "batch_id") -> DataFrame:
+    """The value columns of each key's most recent row, as one aggregate."""
+    latest = F.max_by(F.struct(*values), F.col(order)).alias("_latest")
+    return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col("_latest")[v].alias(v) for v in values])
 
 
 def run_until_caught_up(query) -> None:

@@ -1,21 +1,18 @@
 """Loading receipts continuously as decoded pages and manifest rows arrive.
 
-Pages and manifest rows come as two streams, in any order and in different
-micro-batches. Each micro-batch adds its rows to the pending pages and
-manifest rows carried from the previous batch, runs the batch receipt load
-(``tillroll.plans.load``) over them, and carries forward only what is not
-loaded yet. A key whose pages have not arrived is reported ``missing`` until
-they do; a loaded key is final, and its pages and manifest rows are dropped
-from the carried state, so a batch's work grows with what is pending, not with
-the stream's history. Each batch writes its carried state under its own batch
-id and reads the previous batch's, so a replayed batch reads the same input;
-the load skips keys whose header exists and completes partial item writes, so
-a replay adds nothing twice. The pages of one receipt are expected to arrive
-together, as a decoder emits them for one document.
+Nothing tells how many pages a receipt has, so a receipt must not load while
+its pages may still be on the way. Two streams therefore only record what
+arrives, each row once, in any order and across restarts. ``load_arrived`` runs
+the batch receipt load (``tillroll.plans.load``) over the recorded receipts
+that are complete: those without a new page or manifest row for a while, or
+all of them once the streams have ended. A loaded receipt is not assembled
+again. Rejected ones are, whenever the load runs, since their missing pages may
+have come; a micro-batch itself never reads what came before it.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,19 +22,13 @@ from pyspark.sql import types as T
 from tillroll import schemas
 from tillroll.plans.load import LOADED, RESULT_COLUMNS, Target, receipt_load
 from tillroll.session import new_run_dir
-from tillroll.streaming.common import batch_path, latest_per_key, read_batches, run_until_caught_up, table_stream
+from tillroll.sources.sinks import read_or_empty
+from tillroll.streaming.common import latest_per_key, run_until_caught_up, table_stream
 
-PAGES = "pending_pages"
-MANIFEST = "pending_manifest"
+#: Recorded tables, with the column that names their receipt.
+ARRIVING = {"receipt_pages": "receipt_id", "manifest": "source_key"}
 DECISIONS = "decisions"
 
-_PAGE_COLS = schemas.RECEIPT_PAGES.fieldNames()
-_MANIFEST_COLS = schemas.MANIFEST.fieldNames()
-_TAGGED = T.StructType(
-    [T.StructField("kind", T.StringType(), True)]
-    + [T.StructField(f"p_{f.name}", f.dataType, True) for f in schemas.RECEIPT_PAGES.fields]
-    + [T.StructField(f"m_{f.name}", f.dataType, True) for f in schemas.MANIFEST.fields]
-)
 _DECISION_SCHEMA = T.StructType([
     T.StructField("source_key", T.StringType(), True),
     T.StructField("user_id", T.StringType(), True),
@@ -47,75 +38,64 @@ _DECISION_SCHEMA = T.StructType([
     T.StructField("gross_total", schemas.MONEY, True),
     T.StructField("discount", schemas.MONEY, True),
     T.StructField("net_paid", schemas.MONEY, True),
+    T.StructField("decided_at", T.TimestampType(), True),
 ])
 
 
-def _tag(df: DataFrame, kind: str, prefix: str, cols: list[str]) -> DataFrame:
-    values = []
-    for f in _TAGGED.fields[1:]:
-        name = f.name[2:]
-        own = f.name.startswith(prefix) and name in cols
-        values.append((F.col(name) if own else F.lit(None)).cast(f.dataType).alias(f.name))
-    return df.select(F.lit(kind).alias("kind"), *values)
+def start_recording(spark: SparkSession, name: str, folder: str, output: str, available_now: bool = True,
+                    files_per_batch: int | None = None):
+    """Start recording the rows of table ``name`` that arrive in ``folder``, each exactly once."""
+    rows = table_stream(spark, folder, name, schemas.TABLES[name], files_per_batch)
+    writer = rows.withColumn("arrived_at", F.current_timestamp()).writeStream.format("parquet").option(
+        "checkpointLocation", os.path.join(output, "_checkpoints", name))
+    trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
+    return writer.trigger(**trigger).start(os.path.join(output, name))
 
 
-def tagged_inputs(spark: SparkSession, pages_folder: str, manifest_folder: str,
-                  files_per_batch: int | None = None) -> DataFrame:
-    """Both input streams as one stream of tagged rows."""
-    pages = table_stream(spark, pages_folder, "receipt_pages", schemas.RECEIPT_PAGES, files_per_batch)
-    manifest = table_stream(spark, manifest_folder, "manifest", schemas.MANIFEST, files_per_batch)
-    return _tag(pages, "page", "p_", _PAGE_COLS).unionByName(_tag(manifest, "manifest", "m_", _MANIFEST_COLS))
+def _recorded(spark: SparkSession, output: str, name: str) -> DataFrame:
+    schema = T.StructType([*schemas.TABLES[name].fields, T.StructField("arrived_at", T.TimestampType(), True)])
+    return read_or_empty(spark, os.path.join(output, name), schema)
 
 
-def _carried(spark: SparkSession, output: str, part: str, schema: T.StructType, batch_id: int) -> DataFrame:
-    if batch_id == 0:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(batch_path(output, part, batch_id - 1))
+def _decisions(spark: SparkSession, output: str) -> DataFrame:
+    return read_or_empty(spark, os.path.join(output, DECISIONS), _DECISION_SCHEMA)
 
 
-def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, output: str, target: Target) -> None:
-    """Load the receipts that one micro-batch completes and carry the rest forward."""
-    new_pages = batch.where(F.col("kind") == "page").select(*[F.col(f"p_{c}").alias(c) for c in _PAGE_COLS])
-    new_manifest = batch.where(F.col("kind") == "manifest").select(
-        *[F.col(f"m_{c}").alias(c) for c in _MANIFEST_COLS])
-    pages = _carried(spark, output, PAGES, schemas.RECEIPT_PAGES, batch_id).unionByName(new_pages)
-    manifest = _carried(spark, output, MANIFEST, schemas.MANIFEST, batch_id).unionByName(new_manifest)
+def load_arrived(spark: SparkSession, output: str, target: Target, quiet_since: dt.datetime | None = None) -> None:
+    """Load the recorded receipts into ``target`` and record each one's decision.
 
-    run_dir = os.path.join(output, "_runs", f"batch_id={batch_id}")
-    load = receipt_load(spark, manifest, pages, target, run_dir=run_dir)
-    decided_path = batch_path(output, DECISIONS, batch_id)
-    load.run().select(*RESULT_COLUMNS["receipt"]).write.mode("overwrite").parquet(decided_path)
-
-    loaded = spark.read.parquet(decided_path).where(F.col("status") == LOADED).select("source_key")
-    pages.join(loaded.withColumnRenamed("source_key", "receipt_id"), "receipt_id", "left_anti") \
-        .write.mode("overwrite").parquet(batch_path(output, PAGES, batch_id))
-    manifest.join(loaded, "source_key", "left_anti").write.mode("overwrite").parquet(
-        batch_path(output, MANIFEST, batch_id))
-
-
-def start_receipt_stream(spark: SparkSession, pages_folder: str, manifest_folder: str, output: str,
-                         target: Target, checkpoint: str | None = None, available_now: bool = True,
-                         files_per_batch: int | None = None):
-    """Start loading receipts from the two folders into ``target``; progress lives in ``output``."""
-    inputs = tagged_inputs(spark, pages_folder, manifest_folder, files_per_batch)
-    writer = inputs.writeStream.foreachBatch(
-        lambda batch, batch_id: process_batch(spark, batch, batch_id, output, target)
-    ).option("checkpointLocation", checkpoint or os.path.join(output, "_checkpoint"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    With ``quiet_since``, receipts of which anything arrived at or after that
+    time wait for a later load. Without it every receipt counts as complete:
+    use that once both streams have ended. Pages that come after their receipt
+    was loaded change nothing, so choose a time that outlasts the decoder.
+    """
+    done = _decisions(spark, output).where(F.col("status") == LOADED).select("source_key")
+    arrived = {name: _recorded(spark, output, name).withColumnRenamed(key, "source_key").join(
+        done, "source_key", "left_anti") for name, key in ARRIVING.items()}
+    if quiet_since is not None:
+        late = F.col("arrived_at") >= F.lit(quiet_since)
+        waiting = arrived["manifest"].where(late).select("source_key").unionByName(
+            arrived["receipt_pages"].where(late).select("source_key")).distinct()
+        arrived = {name: rows.join(waiting, "source_key", "left_anti") for name, rows in arrived.items()}
+    pages, manifest = (arrived[name].withColumnRenamed("source_key", key).select(*schemas.TABLES[name].fieldNames())
+                       for name, key in ARRIVING.items())
+    decided = receipt_load(spark, manifest, pages, target).run().select(*RESULT_COLUMNS["receipt"])
+    decided.withColumn("decided_at", F.current_timestamp()).write.mode("append").parquet(
+        os.path.join(output, DECISIONS))
 
 
 def current_receipt_status(spark: SparkSession, output: str) -> DataFrame:
     """Each receipt key's latest decision."""
-    batches = read_batches(spark, output, DECISIONS, _DECISION_SCHEMA)
-    values = [c for c in RESULT_COLUMNS["receipt"] if c != "source_key"]
-    return latest_per_key(batches, ["source_key"], values).select(*RESULT_COLUMNS["receipt"])
+    columns = RESULT_COLUMNS["receipt"]
+    values = [c for c in columns if c != "source_key"]
+    return latest_per_key(_decisions(spark, output), ["source_key"], values, "decided_at").select(*columns)
 
 
 def receipt_stream_load(spark: SparkSession, root: str, output: str | None = None,
                         target_root: str | None = None) -> DataFrame:
     """Consume ``root``'s receipt pages and manifest as streams and return each key's status."""
     output = output or new_run_dir(spark, "receipt-stream")
-    target = Target(target_root or os.path.join(output, "tables"))
-    run_until_caught_up(start_receipt_stream(spark, root, root, output, target))
+    for query in [start_recording(spark, name, root, output) for name in ARRIVING]:
+        run_until_caught_up(query)
+    load_arrived(spark, output, Target(target_root or os.path.join(output, "tables")))
     return current_receipt_status(spark, output)
