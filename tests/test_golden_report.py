@@ -120,6 +120,6 @@ def test_store_address_is_null_when_a_part_is_missing(tables):
 def test_report_sections_only_cover_users_with_details(tables):
     stores, purchases, items = tables
     details = selection.purchase_details(items, purchases, stores, fx.START, fx.END)
-    sections = report_sections(details, purchases, fx.START, fx.END)
+    sections = report_sections(details, purchases, fx.START, fx.END, lambda name, rows: rows)
     assert {r.user_id for r in sections["indicators"].collect()} == {"u1", "u2"}
     assert sections["timeline"].where("user_id = 'u1'").count() == 3 + 6

@@ -15,11 +15,12 @@ import argparse
 import inspect
 import sys
 
-from tillroll.plans import insights, intake, layout, load, period_report, reports, store_load
+from tillroll.plans import erasure, insights, intake, layout, load, load_report, period_report, reports, store_load
 from tillroll.streaming import monthly, stores
 from tillroll.streaming import receipts as receipt_stream
 
-MODULES = (reports, intake, load, store_load, layout, period_report, insights, monthly, receipt_stream, stores)
+MODULES = (reports, intake, load, load_report, store_load, layout, erasure, period_report, insights, monthly,
+           receipt_stream, stores)
 
 
 def jobs() -> dict[str, object]:

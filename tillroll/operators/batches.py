@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schemas
+from tillroll.functions.labels import iso_date, plain_currency_label, store_label
 from tillroll.functions.money import discount_or_zero, net_paid
 from tillroll.operators.common import number_within
 from tillroll.operators.quality import manual_items
@@ -121,3 +122,26 @@ def discount_check(manifest: DataFrame, pages: DataFrame, entries: DataFrame) ->
     valid = F.when(F.col("origin") == RECEIPT, gross.isNotNull() & (disc >= 0) & (disc <= gross)).otherwise(
         gross.isNotNull() & (disc >= 0))
     return both.select("source_key", "origin", "gross_total", "discount", F.coalesce(valid, F.lit(False)).alias("valid"))
+
+
+def manual_batch_preview(manifest: DataFrame, entries: DataFrame, stores: DataFrame) -> DataFrame:
+    """Each accepted typed-in line as the entry form shows it, with its batch's store and totals as text.
+
+    Totals are summed per batch before they meet the lines, so a large batch
+    is not gathered in one task.
+    """
+    batches = distinct_manifest(manifest, MANUAL).select("source_key", "store_id", "purchase_date", "discount")
+    lines = manual_items(entries).where(F.col("reject_reason").isNull())
+    totals = lines.groupBy("source_key").agg(F.sum("line_total").alias("gross"))
+    labels = stores.select("store_id", store_label("name", "city").alias("store_label"))
+    discount = discount_or_zero("discount")
+    heads = batches.join(totals, "source_key").join(labels, "store_id", "left").select(
+        "source_key", iso_date("purchase_date").alias("purchase_day"), "store_label",
+        plain_currency_label("gross").alias("gross_label"),
+        plain_currency_label(discount).alias("discount_label"),
+        plain_currency_label(F.col("gross") - discount).alias("net_label"))
+    return lines.join(heads, "source_key").select(
+        "source_key", "line_no", "purchase_day", "store_label", "description",
+        plain_currency_label("unit_price").alias("unit_price_label"),
+        plain_currency_label("line_total").alias("line_total_label"),
+        "gross_label", "discount_label", "net_label")

@@ -72,3 +72,20 @@ def user_spend_summary(kpis: DataFrame, trend: DataFrame, forecast: DataFrame,
         .join(next_month, list(by))
         .select(*by, "months", "total", "mean", "slope", "intercept", "next_month", "next_forecast")
     )
+
+
+def forecast_errors(forecast: DataFrame, actual: DataFrame, kpis: DataFrame) -> DataFrame:
+    """How far users' forecasts lie from what they then spent, per number of months ahead.
+
+    Months without purchases are left out. ``flat_abs_error`` is the error of
+    forecasting each user's mean month instead of the trend line.
+    """
+    spent = F.col("spend").cast("double")
+    met = forecast.join(actual.select("user_id", "month", "spend"), ["user_id", "month"]).join(
+        kpis.select("user_id", "mean"), "user_id")
+    return met.groupBy("h").agg(
+        F.count(F.lit(1)).alias("forecasts"),
+        F.avg("forecast").alias("mean_forecast"),
+        F.avg(spent).alias("mean_actual"),
+        F.avg(F.abs(F.col("forecast") - spent)).alias("mean_abs_error"),
+        F.avg(F.abs(F.col("mean") - spent)).alias("flat_abs_error"))

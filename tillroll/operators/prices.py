@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.labels import percent_label
+from tillroll.functions.labels import month_start, percent_label
 from tillroll.functions.money import exact_mean
 
 STAT_COLUMNS = ["mean_price", "max_price", "min_price", "n"]
@@ -63,15 +63,15 @@ def item_price_summary(details: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return stats.sortWithinPartitions(*by, "description") if by else stats.orderBy("description")
 
 
-def _eligible(variation: DataFrame) -> DataFrame:
-    # A price that never changed is not a swing, whatever rounding does to its mean.
-    return variation.where((F.col("n") > 1) & (F.col("max_price") > F.col("min_price")))
+def price_moved() -> Column:
+    """Whether a product's price changed at all: else it is no swing, whatever rounding does to its mean."""
+    return (F.col("n") > 1) & (F.col("max_price") > F.col("min_price"))
 
 
 def _top(variation: DataFrame, metric: str, descending: bool, by: Sequence[str], k: int) -> DataFrame:
     order = [F.col(metric).desc() if descending else F.col(metric).asc(), F.col("code").asc(), F.col("description").asc()]
     cols = [*by, "rank", "code", "description", *STAT_COLUMNS, metric]
-    eligible = _eligible(variation)
+    eligible = variation.where(price_moved())
     if by:
         w = Window.partitionBy(*by).orderBy(*order)
         ranked = eligible.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
@@ -146,3 +146,28 @@ def price_change_between_purchases(details: DataFrame) -> DataFrame:
     ).where("dates > 1").select(
         *product, "dates", "last_date", F.col("last.price").alias("last_price"),
         F.col("last.change").alias("last_change_pct"), "max_change_pct", "min_change_pct")
+
+
+def grocery_price_index(details: DataFrame) -> DataFrame:
+    """A chained price index: how prices move from each month to the next, over products bought in both.
+
+    A month's change is the geometric mean of its products' price ratios to
+    the month before it in the data. The index starts at 100, and a month that
+    shares no product with the one before leaves it unchanged. Prices are
+    averaged per product and month before anything is compared, so the series
+    over calendar months is short, whatever the number of items.
+    """
+    product = ["code", "description"]
+    monthly = details.dropna(subset=[*product, "unit_price"]).groupBy(
+        *product, month_start("purchase_date").alias("month")).agg(exact_mean("unit_price").alias("price")).where(
+        "price != 0")
+    by_month = Window.orderBy("month")
+    months = monthly.select("month").distinct().withColumn("before", F.lag("month").over(by_month))
+    earlier = F.lag(F.struct("month", "price")).over(Window.partitionBy(*product).orderBy("month"))
+    ratios = monthly.withColumn("earlier", earlier).join(months, "month")
+    ratio = F.when(F.col("earlier.month") == F.col("before"), F.ln(F.col("price") / F.col("earlier.price")))
+    changes = ratios.groupBy("month").agg(F.count(ratio).alias("matched"), F.avg(ratio).alias("log_change"))
+    return changes.select(
+        "month", "matched",
+        (F.lit(100.0) * (F.exp("log_change") - 1)).alias("change_pct"),
+        (F.lit(100.0) * F.exp(F.coalesce(F.sum("log_change").over(by_month), F.lit(0.0)))).alias("price_index"))

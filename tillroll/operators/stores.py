@@ -44,3 +44,23 @@ def new_stores(candidates: DataFrame, stores: DataFrame) -> DataFrame:
 def valid_candidates(submissions: DataFrame) -> DataFrame:
     """Submissions that pass validation and have a user."""
     return submissions.where(store_error().isNull() & F.col("user_id").isNotNull())
+
+
+def directory_history(decisions: DataFrame, stores: DataFrame) -> DataFrame:
+    """Who first contributed each (name, city) of the directory, and the submissions it absorbed.
+
+    ``decisions`` are a load's submissions with their outcome and stripped
+    fields; ``stores`` is the directory before that load.
+    """
+    pair = ["name", "city"]
+    known = stores.groupBy(*pair).agg(F.min_by(F.struct("added_by"), "store_id")["added_by"].alias("first_contributor")) \
+        .withColumns({"known": F.lit(True), "first_arrival": F.lit(None).cast("bigint")})
+    new = decisions.where("outcome = 'inserted'").select(
+        *pair, F.col("user_id").alias("first_contributor"), F.lit(False).alias("known"),
+        F.col("arrival").alias("first_arrival"))
+    absorbed = decisions.where("outcome = 'duplicate'").groupBy(*pair).agg(
+        F.sort_array(F.collect_list("arrival")).alias("duplicate_arrivals"))
+    arrivals = F.coalesce("duplicate_arrivals", F.array().cast("array<bigint>"))
+    return known.unionByName(new).join(absorbed, pair, "left").select(
+        *pair, "known", "first_contributor", "first_arrival",
+        F.size(arrivals).cast("bigint").alias("duplicates"), arrivals.alias("duplicate_arrivals"))

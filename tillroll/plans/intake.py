@@ -53,3 +53,8 @@ def store_directory_listing(spark: SparkSession, root: str) -> DataFrame:
 
 def contact_email_audit(spark: SparkSession, root: str) -> DataFrame:
     return quality.contact_email_audit(tables.contacts(spark, root))
+
+
+def manual_batch_preview(spark: SparkSession, root: str) -> DataFrame:
+    return batches.manual_batch_preview(
+        tables.manifest(spark, root), tables.manual_entries(spark, root), tables.stores(spark, root))

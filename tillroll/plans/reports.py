@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import forecast, prices, selection, spending
-from tillroll.operators.common import DateLike
+from tillroll.operators.common import DateLike, as_date
 from tillroll.sources import tables
 
 YEAR_START = dt.date(2025, 1, 1)
@@ -257,3 +257,15 @@ def user_spend_summary(spark: SparkSession, root: str, start: DateLike = YEAR_ST
     trend = forecast.spend_trend(spending.month_index(monthly, USER), USER)
     return forecast.user_spend_summary(spending.period_kpis(monthly, USER), trend,
                                        forecast.spend_forecast(trend, USER), USER)
+
+
+def forecast_backtest(spark: SparkSession, root: str, start: DateLike = YEAR_START, end: DateLike = YEAR_END,
+                      actual_end: DateLike = AS_OF) -> DataFrame:
+    """Forecasts from one period against the spend from its end to ``actual_end``."""
+    actual = monthly_spend_per_user(spark, root, as_date(end) + dt.timedelta(days=1), actual_end)
+    return forecast.forecast_errors(
+        spend_forecast_per_user(spark, root, start, end), actual, period_kpis_per_user(spark, root, start, end))
+
+
+def grocery_price_index(spark: SparkSession, root: str) -> DataFrame:
+    return prices.grocery_price_index(details(spark, root, FIRST_DAY, LAST_DAY))

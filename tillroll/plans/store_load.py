@@ -17,7 +17,7 @@ from tillroll import schemas
 from tillroll.functions.ids import stable_id
 from tillroll.functions.text import strip_text
 from tillroll.operators.quality import store_error
-from tillroll.operators.stores import new_stores, normalize_submissions
+from tillroll.operators.stores import directory_history, new_stores, normalize_submissions
 from tillroll.session import new_run_dir
 from tillroll.sources import sinks, tables
 
@@ -128,3 +128,12 @@ def store_directory_load(spark: SparkSession, root: str, target_root: str | None
     target = target_root or new_run_dir(spark, "directory")
     directory = Directory(tables.stores(spark, root), f"{target}/stores_added")
     return load_submissions(spark, tables.store_submissions(spark, root), directory)
+
+
+def store_directory_history(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
+    """Load ``root``'s store submissions, then tell each store's first contributor and its duplicates."""
+    run = new_run_dir(spark, "directory-history")
+    base = tables.stores(spark, root)
+    load_submissions(spark, tables.store_submissions(spark, root),
+                     Directory(base, f"{target_root or run}/stores_added"), run)
+    return directory_history(spark.read.parquet(f"{run}/decisions"), base)
