@@ -116,6 +116,16 @@ def test_jaccard_groups(spark, corpus):
     assert jaccard_join.jaccard_groups(empty(spark)).count() == 0
 
 
+def test_large_groups_of_short_texts_are_compared_in_blocks(spark, monkeypatch):
+    words = [f"w{i}" for i in range(40)]
+    rows = [(i, " ".join([*words[:i], f"new{i}", *words[i + 1:]])) for i in range(40)]  # each has a word of its own
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = sorted(jaccard_join.jaccard_groups(df).collect())
+    monkeypatch.setattr(jaccard_join, "BLOCK_DOCUMENTS", 7)
+    assert sorted(jaccard_join.jaccard_groups(df).collect()) == whole
+    assert len({r.component_id for r in whole}) < len(rows)
+
+
 def test_benchmark_leaks(spark, corpus):
     docs, df = corpus
     items = [(1, re.sub("[a-z]", lambda m: m[0].upper(), " ".join(docs[70].split()[20:60]))), (2, "not in any of these documents at all"), (3, None),
@@ -181,6 +191,34 @@ def test_personal_data(spark):
     assert got[30].base_spans == "" and got[30].spans == "email:18:35"
 
 
+def luhn(digits):
+    doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+    return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+
+def test_fixed_formats_of_personal_data(spark):
+    formats = [
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m.split("."))),
+        ("card", r"[0-9]([\x20-]?[0-9])+",
+         lambda m: 14 <= len(re.sub("[^0-9]", "", m)) <= 19 and luhn(re.sub("[^0-9]", "", m))),
+        ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 10 <= len(re.sub("[^0-9]", "", m)) <= 15)]
+    rng = random.Random(5)
+    # Made-up strings of the characters that the formats consist of, and of pieces of them.
+    pieces = ["1.2.3.4", "a@b.c", "4111 1111-1111 1111", "+1 (614) 555-8001", "255.", "@", "é", "😀", "\n", "\ue000"]
+    docs = ["".join(rng.choice("0019..@-+ ()a_%") for _ in range(rng.randint(1, 60))) for _ in range(1500)]
+    docs += ["".join(rng.choice([*pieces, *"01.@-+ a_"]) for _ in range(rng.randint(1, 12))) for _ in range(3000)]
+    expected = {}
+    for i, text in enumerate(docs):
+        spans = [(m.start(), rank, m.end(), kind) for rank, (kind, pattern, valid) in enumerate(formats)
+                 for m in re.finditer(pattern, text) if valid(m[0])]
+        expected[i] = ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in sorted(spans))
+    df = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    got = {r.doc_id: r.base_spans for r in pii.personal_data(df).select("doc_id", "base_spans").collect()}
+    wrong = [(docs[i], expected[i], got[i]) for i in expected if got[i] != expected[i]]
+    assert not wrong, wrong[:5]
+
+
 def test_licenses(spark):
     rows = [(1, "Text before. Licensed under the Apache License, Version 2.0. After"), (2, None), (3, "the license"),
             (4, "Released under\nthe MIT License"), (4, "Released under\nthe MIT License")]

@@ -18,8 +18,8 @@ SHINGLE = 5
 PAIRS = 40
 #: Minima per document, kept as 4 bits each, and how many of them similar documents share at least.
 MINIMA, SHARED_MINIMA = 64, 24
-#: Shingles in one block of a group's matrix.
-BLOCK_SHINGLES = 500_000
+#: Shingles and documents in one block of a group's matrix.
+BLOCK_SHINGLES, BLOCK_DOCUMENTS = 500_000, 5_000
 
 SIGNATURE = "id long, n_shingles long, set_a long, set_b long, minima binary, keys array<long>"
 _SEEDS = mix(np.arange(1, MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
@@ -190,7 +190,8 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     sizes = groups.join(heads.select(F.col("id").alias("node"), "n_shingles"), "node")
     blocks = written(sizes.groupBy("component").agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")), "group-blocks")
+        F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)).cast("int")
+        .alias("blocks")), "group-blocks")
     members = written(groups.join(blocks, "component").select(F.col("node").alias("id"), "component", "blocks"),
                       "group-members")
     own, other = F.pmod(F.xxhash64("id"), "blocks").cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
