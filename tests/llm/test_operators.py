@@ -178,6 +178,24 @@ def test_site_lines(spark):
     assert {r.doc_id: r.text for r in got.collect()} == {**{i: f"own {i}\n" for i in range(10)}, 10: None, 11: "menu\n"}
 
 
+def test_copies_keep_their_text_on_a_site(spark):
+    rng = random.Random(2)
+
+    def lines(count):  # made-up text
+        return [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(12)) for _ in range(count)]
+
+    exact, near = "\n".join(lines(8)), lines(12)
+    rows = [(i, "\n".join(["menu", *lines(4)])) for i in range(60)] + [(100 + i, exact) for i in range(30)]
+    for i in range(12):
+        copy = [*near[:i], near[i].rsplit(" ", 1)[0] + f" new{i}", *near[i + 1:]]
+        rows.append((200 + i, "\n".join(["menu", *copy])))
+    df = spark.createDataFrame([(i, text, "a") for i, text in rows], "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate_lines(df).collect()}
+    without_menu = {i: text.removeprefix("menu\n") for i, text in rows}
+    assert {i: got[i] for i in got if i < 200} == {i: without_menu[i] for i in got if i < 200}
+    assert sum(got[i] == without_menu[i] for i in range(200, 212)) == 1
+
+
 def test_personal_data(spark):
     # All addresses and numbers here are made up.
     rows = [(1, "é mail a.b@c.example.org, 10.0.0.255 or 10.0.0.256; card 4111-1111 1111 1111"), (2, None), (3, ""),
