@@ -83,6 +83,21 @@ def test_frequent_lines_deplete_documents(spark):
     assert kept == {9, *range(20, 28)}
 
 
+def test_frequent_lines_are_judged_by_their_share_of_a_host(spark):
+    rng = random.Random(4)
+
+    def words(count):  # made-up text
+        return [" ".join(rng.choices("abcdefgh", k=6)).replace(" ", "") for _ in range(count)]
+
+    menu, page = " ".join(words(20)), words(60)
+    for size in (50, 400):
+        rows = [(i, f"{menu}\n{' '.join(words(12))}" if i < size // 5 else " ".join(words(30))) for i in range(size)]
+        copies = [(1000 + i, "\n".join([" ".join(page[:50]), *page[50:], f"new{i}"])) for i in range(size // 4)]
+        df = spark.createDataFrame([(*row, "site") for row in rows + copies], "doc_id long, text string, source string")
+        kept = {r.doc_id for r in quality_rules.quality_rules(df).collect() if r.kept}
+        assert kept == {*range(size // 5, size), *(i for i, _ in copies)}
+
+
 def test_repeated_passages(spark, corpus):
     docs, df = corpus
     seen, expected = set(), {}

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.jaccard_join import jaccard_groups
 from tillroll.llm.tables import written
 from tillroll.llm.text_arrays import Words, chunks, covered, lists, mix, per_text, repeated, span_hashes
 
@@ -53,7 +54,7 @@ def _profile(batch: pa.RecordBatch) -> pa.RecordBatch:
         pa.array(per_text(np.isin(raw.data, np.frombuffer(SYMBOLS, np.uint8)), raw.offsets)),
         pa.array(np.bincount(owner[again], minlength=n)),
         pa.array(per_text(in_repeat, raw.first)),
-        pa.array(span_hashes(raw.data, raw.offsets[:-1], raw.offsets[1:]).view(np.int64)),
+        batch.column("text_key"),
         lists(normal[~seen].view(np.int64), count, pa.int64()), lists((word_to - word_from)[~seen], count, pa.int32()),
     ], ["id", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "text_key", "lines",
         "line_words"])
@@ -64,14 +65,16 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-                  max_host_documents: int = 200, min_words: int = 10, max_repeat_percent: int = 20,
-                  min_left_percent: int = 50) -> DataFrame:
+                  max_host_percent: int = 8, max_host_documents: int = 5, min_words: int = 10,
+                  max_repeat_percent: int = 20, min_left_percent: int = 50) -> DataFrame:
     """Judge every document by its own text and by how often its lines recur on its host.
 
     Lines are compared as lower-cased words, whatever the spacing. A line that
-    more than ``max_host_documents`` different texts of one host contain counts
-    as boilerplate there and is removed; exact copies of a text count once, so
-    copying a good page doesn't turn it into boilerplate. A document fails as
+    more than ``max_host_percent`` percent of a host's different texts contain,
+    and more than ``max_host_documents`` of them, counts as boilerplate there
+    and is removed. Copying a good page doesn't turn it into boilerplate: exact
+    copies of a text count once, and the line must also pass the percentage, on
+    two texts at least, when near copies count once. A document fails as
     depleted when what is left has under ``min_words`` words or under
     ``min_left_percent`` percent of its distinct lines' words. It fails by
     itself when it has under ``min_words`` words or when over
@@ -88,13 +91,29 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     profiles = written(
         docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(host_col, F.lit("")).alias("host"),
-                    F.col(text_col).alias("text"))
+                    F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
         .mapInArrow(_profiles, PROFILE).withColumn("row", F.monotonically_increasing_id()), "line-profiles")
-    one_each = profiles.groupBy("host", "text_key").agg(F.min("row").alias("row")).select("row")
+    one_each = profiles.groupBy("host", "text_key").agg(F.min("row").alias("row"))
+    texts = one_each.groupBy("host").agg(F.count("*").alias("texts"))
+    lines = profiles.join(one_each.select("row"), "row", "left_semi").select(
+        "host", "text_key", F.explode("lines").alias("line"))
+    common = written(
+        lines.groupBy("host", "line").count().where(F.col("count") > max_host_documents).join(texts, "host")
+        .where(100 * F.col("count") > max_host_percent * F.col("texts")).select("host", "line"), "common-lines")
+    carriers = written(lines.join(common, ["host", "line"]), "common-line-texts")
+    alike = jaccard_groups(
+        docs.select(F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
+        .join(carriers.select("text_key"), "text_key", "left_semi").dropDuplicates(["text_key"]), id_col="text_key")
+    grouped = written(carriers.join(alike.select("text_key", "component_id"), "text_key"), "grouped-texts")
+    copies = (
+        grouped.select("host", "component_id", "text_key").distinct()
+        .groupBy("host", "component_id").agg((F.count("*") - 1).alias("copies"))
+        .groupBy("host").agg(F.sum("copies").alias("copies")))
     frequent = written(
-        profiles.join(one_each, "row", "left_semi").select("host", F.explode("lines").alias("line"))
-        .groupBy("host", "line").count().where(F.col("count") > max_host_documents).select("host", "line"),
-        "frequent-lines")
+        grouped.select("host", "line", "component_id").distinct().groupBy("host", "line").count()
+        .join(texts, "host").join(copies, "host")
+        .where((F.col("count") > 1) & (100 * F.col("count") > max_host_percent * (F.col("texts") - F.col("copies"))))
+        .select("host", "line"), "frequent-lines")
     removed = (
         profiles.select("row", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("part"))
         .select("row", "host", F.col("part.lines").alias("line"), F.col("part.line_words").alias("words"))
