@@ -224,6 +224,15 @@ def test_personal_data(spark):
     assert got[30].base_spans == "" and got[30].spans == "email:18:35"
 
 
+def test_personal_data_is_learned_from_what_was_found(spark):
+    # All addresses and names here are made up.
+    texts = [f"contact: user{i}@mail.example.org" for i in range(130)]
+    texts += [f"{word} first_{2000 + i}" for i in range(30) for word in ("contact:", "handle:")]
+    texts += [f"{word} second_{3000 + i}" for i in range(6) for word in ("handle:", "alias:")] + ["alias: third_4000"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [texts[r.doc_id] for r in pii.personal_data(df).collect() if not r.spans.startswith("email:")] == []
+
+
 def luhn(digits):
     doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0

@@ -82,15 +82,17 @@ def _listed(spans: Column) -> Column:
         ":", F.element_at(kinds, s["rank"] + 1), s["start"], s["end"])), ",")
 
 
-def _learned(mentions: DataFrame, words: DataFrame, rounds: int, min_values: int, min_precision: float) -> DataFrame:
+def _learned(mentions: DataFrame, words: DataFrame, min_values: int, min_precision: float) -> DataFrame:
     """Identifiers that the words before them give away: value and rank of their kind.
 
     Patterns and identifiers form a graph, linked by mentions. Each round
     scores a pattern by the share of its word's uses that known identifiers of a
-    kind follow, and accepts the identifiers that good patterns precede.
+    kind follow, and accepts the identifiers that good patterns precede. The
+    last round is the one that accepts nothing new.
     """
-    known = mentions.where("rank is not null").select("value", "rank").distinct()
-    for _ in range(rounds):
+    known = written(mentions.where("rank is not null").select("value", "rank").distinct(), "known-identifiers")
+    before, size = 0, known.count()
+    while size > before:
         patterns = (
             mentions.select("before", "value").join(known, "value").groupBy("before", "rank")
             .agg(F.count("*").alias("hits"), F.count_distinct("value").alias("values"))
@@ -98,11 +100,12 @@ def _learned(mentions: DataFrame, words: DataFrame, rounds: int, min_values: int
             .where(F.col("hits") >= min_precision * F.col("uses")).select("before", "rank"))
         found = mentions.where("rank is null").select("before", "value").join(patterns, "before")
         known = written(known.union(found.select("value", "rank")).distinct(), "known-identifiers")
+        before, size = size, known.count()
     return known
 
 
-def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rounds: int = 2,
-                  min_values: int = 5, min_precision: float = 0.8) -> DataFrame:
+def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_values: int = 5,
+                  min_precision: float = 0.8) -> DataFrame:
     """Find e-mail addresses, IP addresses, card and phone numbers in whole texts.
 
     Fixed formats come first; card numbers must pass the Luhn check. They are
@@ -110,7 +113,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     precedes an identifier of one kind, with ``min_values`` different ones,
     becomes a pattern ("card:"), and what follows it elsewhere is of that kind
     too, even in a format not known. Newly found identifiers are seeds in the
-    next of ``rounds`` rounds. Only texts that hold an identifier take part.
+    next round, until a round finds none.
 
     Returns ``id_col``, n_email, n_ip, n_card, n_phone (fixed formats),
     base_spans and spans (all), both as kind:start:end in characters, end
@@ -147,10 +150,10 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .where("before != ''"), "mentions")
     used = (
         texts.where(body.rlike("[0-9@]")).select(F.explode(F.split(F.lower("text"), r"\s+")).alias("before"))
-        .join(mentions.where("rank is not null").groupBy("before").agg(F.count_distinct("value").alias("values"))
-              .where(F.col("values") >= min_values).select("before"), "before", "left_semi")
-        .groupBy("before").agg(F.count("*").alias("uses")))
-    known = _learned(mentions, written(used, "word-uses"), rounds, min_values, min_precision)
+        .groupBy("before").agg(F.count("*").alias("uses"))
+        .join(mentions.groupBy("before").agg(F.count_distinct("value").alias("values"))
+              .where(F.col("values") >= min_values).select("before"), "before", "left_semi"))
+    known = _learned(mentions, written(used, "word-uses"), min_values, min_precision)
     more = (
         mentions.where("rank is null").drop("rank").join(known, "value").groupBy("row")
         .agg(F.collect_set(F.struct("start", "rank", "end")).alias("more")))
