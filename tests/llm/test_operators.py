@@ -233,6 +233,14 @@ def test_personal_data_is_learned_from_what_was_found(spark):
     assert [texts[r.doc_id] for r in pii.personal_data(df).collect() if not r.spans.startswith("email:")] == []
 
 
+def test_words_common_in_other_texts_give_nothing_away(spark):
+    # All addresses and names here are made up.
+    texts = ["ask about part_2024"] + [f"ask about user{i}@mail.example.org" for i in range(9)]
+    texts += ["ask about the weather"] * 20
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in pii.personal_data(df).collect() if r.spans} == {*range(1, 10)}
+
+
 def luhn(digits):
     doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0

@@ -149,7 +149,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         scanned.select("row", F.explode(F.concat("fixed", free)).alias("m")).select("row", "m.*")
         .where("before != ''"), "mentions")
     used = (
-        texts.where(body.rlike("[0-9@]")).select(F.explode(F.split(F.lower("text"), r"\s+")).alias("before"))
+        texts.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("before"))
         .groupBy("before").agg(F.count("*").alias("uses"))
         .join(mentions.groupBy("before").agg(F.count_distinct("value").alias("values"))
               .where(F.col("values") >= min_values).select("before"), "before", "left_semi"))
