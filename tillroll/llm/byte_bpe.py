@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,12 @@ from tillroll.llm.text_arrays import chunks, lists
 #: a contraction that lacks one or two letters, a run of white space.
 (NOTHING, LETTERS, NUMBERS, SIGNS, JOINING, LACKS_ONE, LACKS_TWO, WHITES) = range(8)
 
-#: Distinct slices whose tokens a task remembers.
-CACHE_SLICES = 1_000_000
+#: Memory for the tokens of slices met before, and the longest slice worth it.
+CACHE_BYTES, CACHED_LENGTH = 96 << 20, 100
+#: Text encoded, and documents decoded, at a time.
+ENCODE_BYTES, DECODE_ROWS = 1 << 18, 500
+#: What a dictionary needs for an entry, besides its key and value.
+SLOT_BYTES = 100
 
 
 def _step(state: int, kind: int) -> tuple[int, bool]:
@@ -119,6 +124,30 @@ class Splitter:
         return np.flatnonzero(self.starts[states, kinds] | (first[:-1] > 0))
 
 
+class SliceCache(dict):
+    """The tokens of slices met lately, within ``limit`` bytes.
+
+    Slices are looked up in this dictionary once ``fetch`` has been told of them. When it has grown to half of the
+    limit, it becomes the old half, from which slices come back when they are met again; the rest is forgotten.
+    """
+
+    def __init__(self, merge: Callable[[bytes], tuple[int, ...]], limit: int = CACHE_BYTES):
+        super().__init__()
+        self.merge, self.limit, self.old, self.held, self.long = merge, limit, {}, 0, []
+
+    def fetch(self, slices: list[str]) -> None:
+        for text in self.long:
+            del self[text]
+        if self.held > self.limit // 2:
+            self.old, self.held = dict(self), 0
+            self.clear()
+        new = set(slices).difference(self)
+        self.long = [text for text in new if len(text) > CACHED_LENGTH]
+        for text in new:
+            ids = self[text] = self.old.get(text) or self.merge(text.encode())
+            self.held += SLOT_BYTES + getsizeof(text) + getsizeof(ids)
+
+
 class ByteBPE:
     """A vocabulary of byte strings, each with its rank, which is also its id."""
 
@@ -130,7 +159,7 @@ class ByteBPE:
             self.tokens[rank] = token
         self.sizes = np.array([len(t) for t in self.tokens], np.int32)
         self.splitter = Splitter()
-        self.cache: dict[str, tuple[int, ...]] = {}
+        self.cache = SliceCache(self.merge)
 
     def merge(self, piece: bytes) -> tuple[int, ...]:
         """Join the neighbours of lowest rank, the leftmost first, until no two can be joined."""
@@ -162,14 +191,11 @@ class ByteBPE:
         if not len(points):
             return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
         starts = self.splitter.split(points, offsets)
-        whole, cache = "".join(texts), self.cache
-        if len(cache) > CACHE_SLICES:
-            cache.clear()
+        whole = "".join(texts)
         bounds = starts.tolist()
         slices = [whole[a:b] for a, b in zip(bounds, [*bounds[1:], len(whole)], strict=True)]
-        for new in set(slices).difference(cache):
-            cache[new] = self.merge(new.encode())
-        parts = [cache[s] for s in slices]
+        self.cache.fetch(slices)
+        parts = [self.cache[s] for s in slices]
         sizes = np.fromiter(map(len, parts), np.int64, len(parts))
         ids = np.fromiter(chain.from_iterable(parts), np.int32, int(sizes.sum()))
         total = np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(starts, offsets)]
@@ -191,7 +217,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     bpe = docs.sparkSession.sparkContext.broadcast(ByteBPE(vocabulary))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        for batch in chunks(batches, max_bytes=ENCODE_BYTES):
             ids, count = bpe.value.encode(pc.fill_null(batch.column("text"), "").to_pylist())
             ends = np.cumsum(bpe.value.sizes[ids], dtype=np.int64)
             before = np.concatenate([[0], ends])[np.cumsum(count) - count]
@@ -209,15 +235,16 @@ def decode_tokens(encoded: DataFrame, vocabulary: str, id_col: str = "doc_id") -
     The offsets show where each token's bytes end, so a row whose ids and
     offsets don't fit together is an error.
     """
-    bpe = encoded.sparkSession.sparkContext.broadcast(ByteBPE(vocabulary))
+    bpe = ByteBPE(vocabulary)
+    parts = encoded.sparkSession.sparkContext.broadcast((bpe.tokens, bpe.sizes))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = bpe.value.tokens
-        for batch in batches:
+        tokens, sizes = parts.value
+        for batch in (b.slice(at, DECODE_ROWS) for b in batches for at in range(0, b.num_rows, DECODE_ROWS)):
             decoded = []
             for ids, ends in zip(batch.column("tokens"), batch.column("ends"), strict=True):
                 ids, ends = ids.values.to_numpy(), ends.values.to_numpy()
-                if not np.array_equal(np.diff(ends, prepend=0), bpe.value.sizes[ids]):
+                if not np.array_equal(np.diff(ends, prepend=0), sizes[ids]):
                     raise ValueError("tokens and their offsets don't fit together")
                 decoded.append(b"".join([tokens[i] for i in ids.tolist()]))
             yield batch.append_column("decoded", pa.array(decoded, pa.binary()))
