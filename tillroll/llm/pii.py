@@ -16,7 +16,7 @@ OPEN, CLOSE, GAP = "\uE000", "\uE001", "\uE002"
 #: Matches start where no shorter search could: at the start of a run of their characters, or right after the last
 #: match. This keeps the search linear on long runs.
 EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++\.[A-Za-z0-9-]++"
-         r"(?:\.(?=[A-Za-z0-9-])[A-Za-z0-9-]*+)*")
+         r"(?:\.(?=[A-Za-z0-9-])[A-Za-z0-9-]*+)*+")
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 BYTE = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 CARD = f"[0-9][0-9{GAP}]{{13,}}+"
@@ -130,7 +130,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     def before(start: Column) -> Column:
         near = F.substring(body, F.greatest(F.lit(1), start - 59), F.least(start, F.lit(60)))
-        return F.lower(F.regexp_extract(near, r"(\S+)\s*$", 1))
+        return F.lower(F.regexp_extract(near, r"(\S+)\s+$", 1))  # as uses are counted: words between white space
 
     def tagged(spans: Column, rank: Column) -> Column:
         return F.transform(spans, lambda s: F.struct(
