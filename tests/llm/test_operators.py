@@ -171,6 +171,15 @@ def test_tokens_round_trip(spark, corpus):
     assert ids.tolist() == [i for t in odd for i in known.encode_ordinary(t)] and len(count) == len(odd)
 
 
+def test_slices_are_remembered_within_a_limit():
+    rng, cache = random.Random(4), byte_bpe.SliceCache(lambda piece: tuple(piece), 1 << 20)
+    for _ in range(50):
+        slices = [str(rng.random()) for _ in range(500)] + ["again", "y" * 5000]
+        cache.fetch(slices)
+        assert all(cache[text] == tuple(text.encode()) for text in slices)
+        assert len(cache) + len(cache.old) < (1 << 20) / 200 and len(cache.long) == 1
+
+
 def test_languages(spark):
     samples = {"aa": ["lorema", "ipsuma", "dolora", "sita"], "oo": ["feugo", "tempo", "largo", "nullo"]}  # made up
     rng = random.Random(3)
@@ -185,6 +194,12 @@ def test_languages(spark):
     assert {r.lang_pred for r in language_id.identify_languages(asked, untaught).collect()} == {"und"}
 
 
+def test_a_language_is_sampled_at_any_size():
+    for documents in (1, 400, 10**9, 10**14, 10**18):
+        expected = documents * language_id.sample_limit(documents, 500) / language_id.HASH_SLOTS
+        assert min(documents, 499) <= expected <= max(500, documents / language_id.HASH_SLOTS)
+
+
 def test_site_lines(spark):
     rows = [(i, f"menu \nown {i}\n\nend", "a", "x") for i in range(10)] + [(10, None, None, "x"), (11, "menu\n", "b", "x")]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string, host string")
@@ -224,6 +239,14 @@ def test_personal_data(spark):
     assert got[30].base_spans == "" and got[30].spans == "email:18:35"
 
 
+def test_long_addresses_and_bracketed_dates(spark):
+    # All addresses and dates here are made up.
+    rows = [(i, f"so said Ann (ann{i}@mail.example.org)") for i in range(8)] + [(8, "so said Bob (2024-05-31)")]
+    rows.append((9, "me@" + "a." * 50_000 + "org"))
+    got = {r.doc_id: r.spans for r in pii.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[8] == "" and got[9] == "email:0:100006" and all(got[i].startswith("email:13:") for i in range(8))
+
+
 def test_personal_data_is_learned_from_what_was_found(spark):
     # All addresses and names here are made up.
     texts = [f"contact: user{i}@mail.example.org" for i in range(130)]
@@ -276,6 +299,27 @@ def test_licenses(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [(1, "Apache-2.0"), (4, "MIT"), (4, "MIT")]
 
 
+def test_license_versions_are_told_apart(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as "
+           "published by the Free Software Foundation; either version {} of the License, or any later version.")
+    texts = {
+        "GPL-2.0": ["licensed under the GNU General Public License, version 2", gnu.format("General Public License", 2)],
+        "GPL-3.0": ["It is licensed under the GNU General Public License, version 3.", gnu.format("General Public License", 3)],
+        "LGPL-2.1": [gnu.format("Lesser General Public License", "2.1")],
+        "AGPL-3.0": [gnu.format("Affero General Public License", 3)],
+        "MPL-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1 (the License)"],
+        "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
+        None: ["licensed under the GNU General Public License, version 9", "free software license", "x " * 100_000]}
+    rows = [(i, text, name) for i, (name, text) in enumerate((n, t) for n, many in texts.items() for t in many)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, license string")
+    found = sorted((r.doc_id, r.license) for r in licenses.license_notices(df).collect())
+    assert found == [(i, name) for i, _, name in rows if name]
+    assert licenses.license_notices(df.limit(0)).count() == 0
+    many = spark.range(licenses.MAX_NOTICES + 1).selectExpr("'A' license", "concat('notice ', id) notice", "'' phrases")
+    with pytest.raises(ValueError, match="more than"):
+        licenses.license_notices(df, many)
+
+
 def test_archives(spark, scratch):
     page = "<p>é</p>" * 200
     rows = [(1, "http://a.example/ x", page), (2, None, page), (3, "u", None), (4, "u", "short"), (5, "u", "short"),

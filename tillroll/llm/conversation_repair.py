@@ -126,7 +126,7 @@ class CheapestRepair:
 
 #: Pairs of neighbouring roles' initials that a sound conversation can have.
 LEGAL = {"su", "ua", "au"}
-BLANK, DUPLICATE = 1, 2
+BLANK, DUPLICATE, CUT_SHORT = 1, 2, 3
 
 
 def _plan(turns: Iterator[tuple]) -> Iterator[tuple]:
@@ -211,23 +211,27 @@ def plan_repairs(turns: DataFrame, id_col: str = "conv_id") -> DataFrame:
     end = F.right(F.rtrim("text", F.lit(BLANKS)), F.lit(1))
     again = F.row_number().over(Window.partitionBy("conv", "role", "digest").orderBy(F.asc_nulls_first("turn"))) > 1
     judged = rows.select("conv", "turn", "role", "digest", end.alias("end")).withColumn("again", again)
-    fault = F.when(F.col("end") == "", BLANK).when(F.col("again"), DUPLICATE).when(~F.col("end").isin(*".!?"), 3).otherwise(0)
-    kinds = _ordered(judged.withColumn("fault", fault)).select("conv", "turn", F.left("role", F.lit(1)).alias("initial"), "fault")
+    fault = F.when(F.col("end") == "", BLANK).when(F.col("again"), DUPLICATE).when(
+        ~F.col("end").isin(*".!?"), CUT_SHORT).otherwise(0)
+    kinds = _ordered(judged.withColumn("fault", fault)).select(
+        "conv", "turn", F.left("role", F.lit(1)).alias("initial"), "fault")
     return _streamed(kinds, _plan, "conv long, gaps long, blank long, duplicate long, truncated long, illegal long, "
                                    "cost long, audit string").withColumnRenamed("conv", id_col)
 
 
 def repaired_turns(turns: DataFrame, plans: DataFrame, id_col: str = "conv_id") -> DataFrame:
-    """Apply the edits of ``plan_repairs``: ``id_col``, place (from 0), edit, role and text of what each conversation has then.
+    """Apply the edits of ``plan_repairs``.
 
-    Rows come in order within a partition, which holds whole conversations.
+    Returns the turns that each conversation then has: ``id_col``, place (from 0), edit, role and text. Rows come in order within a partition, which holds whole conversations.
     """
     edits = plans.select(F.col(id_col).alias("conv"), F.col("audit").alias("role"), F.lit(False).alias("is_turn"))
     both = _turns(turns, id_col).withColumn("is_turn", F.lit(True)).unionByName(edits, allowMissingColumns=True)
-    rows = _ordered(both, "is_turn").select("conv", F.when(~F.col("is_turn"), F.col("role")).alias("edits"), "role", "text")
-    return _streamed(rows, _apply, "conv long, place long, edit string, role string, text string").withColumnRenamed("conv", id_col)
+    rows = _ordered(both, "is_turn").select(
+        "conv", F.when(~F.col("is_turn"), F.col("role")).alias("edits"), "role", "text")
+    return _streamed(rows, _apply, "conv long, place long, edit string, role string, text string").withColumnRenamed(
+        "conv", id_col)
 
 
 def conversation_digests(repaired: DataFrame, id_col: str = "conv_id") -> DataFrame:
-    """The SHA-256 of each repaired conversation's lines ``role:text``, read in the order ``repaired_turns`` leaves them."""
+    """The SHA-256 of each conversation's lines ``role:text``, in the order in which ``repaired_turns`` leaves them."""
     return _streamed(repaired, _digest, "conv long, sha256 string").withColumnRenamed("conv", id_col)

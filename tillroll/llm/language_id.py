@@ -16,6 +16,8 @@ from tillroll.llm.codepoints import LETTER, codepoint_classes, codepoints
 from tillroll.llm.text_arrays import KeyIndex, SpanHasher, chunks, span_hashes
 
 WORD_START = "▁"
+#: Documents are sampled by the slot that their id's hash falls in.
+HASH_SLOTS = 1 << 50
 #: Longer words are read in parts of this many letters.
 MAX_LETTERS = 32
 MAX_PIECE = 12
@@ -145,6 +147,11 @@ class PieceModel:
         return [UNDETERMINED if e else self.languages[b] for e, b in zip(empty, best, strict=True)], share
 
 
+def sample_limit(documents: int, wanted: int) -> int:
+    """The hash slots that hold about ``wanted`` of so many documents."""
+    return max(1, min(HASH_SLOTS, HASH_SLOTS * wanted // documents))
+
+
 def train_language_model(labelled: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text",
                          lang_col: str = "lang", sample_documents: int = 500) -> PieceModel:
     """Fit the piece probabilities of every language in ``lang_col``.
@@ -161,9 +168,8 @@ def train_language_model(labelled: DataFrame, model_file: str, id_col: str = "do
     model = PieceModel(pieces, languages)
     if not languages:
         return model
-    slots = 1_000_000
-    limits = F.create_map(*[F.lit(x) for lang, n in documents.items() for x in (lang, slots * sample_documents // n)])
-    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(slots)) < limits[F.col("lang")]).where("text is not null")
+    limits = F.create_map(*[F.lit(x) for lang, n in documents.items() for x in (lang, sample_limit(n, sample_documents))])
+    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(HASH_SLOTS)) < limits[F.col("lang")]).where("text is not null")
     shared = labelled.sparkSession.sparkContext.broadcast(model)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,11 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
-    byte_bpe, decontaminate, jaccard_join, language_id, licenses, line_dedup, pii, quality_rules, substring_dedup, warc,
+    byte_bpe, decontaminate, jaccard_join, language_id, licenses, line_dedup, pii, quality_rules, substring_dedup,
+    url_filter, warc,
 )
 from tillroll.session import new_run_dir
 
 
+#: Hosts and paths to keep and to leave out.
+ALLOWED_URLS = ["org/", "com/fr/"]
+BLOCKED_URLS = ["example.org/es/", "example.org/en/1", "com/de/"]
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -95,3 +101,8 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def group_similar(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of shingles and the group of near copies it belongs to."""
     return jaccard_join.jaccard_groups(table(spark, folder, "documents"))
+
+
+def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each stored page is allowed or blocked by its URL."""
+    return url_filter.judge_urls(table(spark, folder, "pages"), ALLOWED_URLS, BLOCKED_URLS)
