@@ -6,28 +6,23 @@ A receipt prints each item as a block of two lines::
     Qtde.:<quantity> UN: <unit> Vl. Unit.: <unit price> <line total>
 
 with decimal commas. Blocks are found left to right without overlap in the
-whole receipt text, so a block may straddle a page break. Everything runs as
-JVM regular expressions inside whole-stage code generation; no Python runs per
-receipt.
+whole receipt text, so a block may straddle a page break. Only Spark
+expressions run; no Python runs per receipt.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.functions.text import decimal_comma, strip_text
 
-# The printed labels of an item block in their order, with the fields between
-# them: description, code, quantity, unit, unit price, line total. Flags: white
-# space and digits are Unicode's, only \n ends a line, so CR LF receipts parse
-# like LF ones, and ^ is a line's start. A description begins there or right
-# after the previous block (\G), so a long line without an item is read once.
-_WS, _CODE, _UNIT, _NUMBER = r"\s*", r"(\p{Nd}+)", r"([\p{L}\p{N}_]+)", r"([\p{Nd}.,]+)"
-_FIRST_LINE = [r"(?:^|\G)([^\n]+?) ", r"\(Código:", _WS, _CODE, _WS, r"\) ", r"Vl\.", _WS, "Total", _WS, r"\n"]
-_SECOND_LINE = [r"Qtde\.:", _NUMBER, " UN:", _WS, _UNIT, _WS, r"Vl\.", _WS, r"Unit\.:", _WS, _NUMBER, " ", _NUMBER]
-ITEM_BLOCK_PATTERN = "(?Udm)" + "".join(_FIRST_LINE + _SECOND_LINE)
+CODE_LABEL = "(Código:"
+FIELDS = ["code", "quantity", "unit", "unit_price", "line_total"]
+#: White space before a unit, and the price's label after it.
+UNIT_EDGES, PRICE_LABEL = r"(?U)^\s+|\s*Vl\.\s*\z", r"(?U)Vl\.\s*\z"
+DIGITS, WORD, NUMBER = r"^\p{Nd}+\z", r"^[\p{L}\p{N}_]+\z", r"^[\p{Nd}.,]+\z"
 
 
 def receipt_text(pages: DataFrame) -> DataFrame:
@@ -53,33 +48,75 @@ def receipt_text(pages: DataFrame) -> DataFrame:
     )
 
 
+def _read_fields(pieces: Column) -> Column:
+    """Cut what follows each code label at the labels inside a block; ``sound`` tells whether it is one."""
+    cuts = F.transform(pieces, lambda piece: F.struct(
+        piece.alias("whole"), F.split(piece, r"\)|Qtde\.:| UN:|Unit\.:", 5).alias("parts")))
+
+    def name_parts(cut: Column) -> Column:
+        code, title, quantity, unit, rest = (F.get(cut["parts"], F.lit(i)) for i in range(5))
+        labels = F.concat(code, F.lit(")"), title, F.lit("Qtde.:"), quantity, F.lit(" UN:"), unit, F.lit("Unit.:"))
+        return F.struct(
+            cut["whole"].alias("whole"), strip_text(code).alias("code"), quantity.alias("quantity"),
+            F.regexp_replace(unit, UNIT_EDGES, "").alias("unit"),
+            F.split(F.regexp_replace(rest, r"(?U)^\s+", ""), " ", 2).alias("amounts"),
+            (cut["whole"].startswith(labels) & title.startswith(" Vl.") & title.endswith("\n") & unit.rlike(PRICE_LABEL)
+             & (strip_text(F.substring(title, 5, 1 << 30)) == "Total")).alias("labelled"))
+
+    def judge(block: Column) -> Column:
+        price, after = F.get(block["amounts"], F.lit(0)), F.get(block["amounts"], F.lit(1))
+        sound = (block["labelled"] & block["code"].rlike(DIGITS) & block["quantity"].rlike(NUMBER)
+                 & block["unit"].rlike(WORD) & price.rlike(NUMBER) & after.rlike(r"^[\p{Nd}.,]"))
+        return F.struct(*[block[c].alias(c) for c in ("whole", "code", "quantity", "unit")],
+                        price.alias("unit_price"), F.regexp_extract(after, r"^[\p{Nd}.,]*", 0).alias("line_total"),
+                        F.regexp_replace(after, r"^[\p{Nd}.,]*", "").alias("rest"),
+                        F.coalesce(sound, F.lit(False)).alias("sound"))
+
+    return F.transform(F.transform(cuts, name_parts), judge)
+
+
+def _with_descriptions(first: Column, pieces: Column) -> Column:
+    """The sound pieces, each with the description printed before its code label.
+
+    It begins on the same line, after an earlier block that ends there. A label
+    that no block follows is part of the line.
+    """
+    def step(state: Column, piece: Column) -> Column:
+        line = state["line"]
+        sound = piece["sound"] & line.endswith(" ") & (F.length(line) > 1)
+        item = F.struct(F.substring(line, F.lit(1), F.length(line) - 1).alias("description"),
+                        *[piece[field].alias(field) for field in FIELDS])
+        after = F.when(sound, piece["rest"]).otherwise(F.concat(line, F.lit(CODE_LABEL), piece["whole"]))
+        return F.struct(F.substring_index(after, "\n", -1).alias("line"),
+                        F.when(sound, F.concat(state["items"], F.array(item))).otherwise(state["items"]).alias("items"))
+
+    start = F.struct(F.substring_index(first, "\n", -1).alias("line"), F.array().cast(
+        f"array<struct<description:string,{','.join(f'{field}:string' for field in FIELDS)}>>").alias("items"))
+    return F.aggregate(pieces, start, step, lambda state: state["items"])
+
+
 def receipt_items(texts: DataFrame) -> DataFrame:
     """Every item block of each readable receipt, numbered from 1 as ``line_no``.
 
-    The text is scanned once for whole blocks, which are exploded into rows;
-    each short block is then split into its fields by plain column
-    expressions, which stay inside whole-stage code generation. Description
-    and code are stripped of surrounding Unicode whitespace. A number that is
-    not digits with at most one dot after commas become dots, or that does not
-    fit its column, is null; extra decimals round half up.
+    A text is cut at its code labels. The fields of a block are then read one
+    after the other, each up to the label printed after it. Description and
+    code are stripped of surrounding Unicode whitespace. A number that is not
+    digits with at most one dot after commas become dots, or that does not fit
+    its column, is null; extra decimals round half up.
     """
-    found = F.regexp_extract_all("text", F.lit(ITEM_BLOCK_PATTERN), F.lit(0))
-    blocks = texts.where(F.col("text").isNotNull()).select("receipt_id", F.posexplode(found).alias("pos", "block"))
-    # Each field is cut out once here; parsing reads these columns, so no
-    # expression evaluates the block pattern twice for one field.
-    fields = blocks.select(
-        "receipt_id", "pos",
-        *[F.regexp_extract("block", ITEM_BLOCK_PATTERN, i).alias(f"g{i}") for i in range(1, 7)],
-    )
-    return fields.select(
+    parts = texts.where(F.col("text").contains(CODE_LABEL)).select(
+        "receipt_id", F.split("text", r"\(Código:").alias("parts"))
+    first, pieces = F.get("parts", F.lit(0)), F.slice("parts", F.lit(2), F.size("parts"))
+    blocks = parts.select("receipt_id", F.posexplode(_with_descriptions(first, _read_fields(pieces))).alias("pos", "block"))
+    return blocks.select(
         "receipt_id",
         (F.col("pos") + 1).cast("int").alias("line_no"),
-        strip_text("g2").alias("code"),
-        strip_text("g1").alias("description"),
-        decimal_comma("g3", schemas.QUANTITY).alias("quantity"),
-        F.col("g4").alias("unit"),
-        decimal_comma("g5", schemas.PRICE).alias("unit_price"),
-        decimal_comma("g6", schemas.MONEY).alias("line_total"),
+        F.col("block.code").alias("code"),
+        strip_text("block.description").alias("description"),
+        decimal_comma("block.quantity", schemas.QUANTITY).alias("quantity"),
+        F.col("block.unit").alias("unit"),
+        decimal_comma("block.unit_price", schemas.PRICE).alias("unit_price"),
+        decimal_comma("block.line_total", schemas.MONEY).alias("line_total"),
     )
 
 

@@ -2,7 +2,8 @@
 
 Each ``sql/<query>.sql`` file reads tables registered as views under their own
 names (``purchases``, ``purchase_items``, ``stores`` ...) and uses the same
-parameters as the job's defaults.
+parameters as the job's defaults. Some also read ``printed_items``, the item
+blocks of the receipts, which whoever runs them has to provide.
 """
 
 from __future__ import annotations
@@ -20,4 +21,6 @@ def reference_sql(name: str) -> str:
 
 
 def all_sql() -> dict[str, str]:
-    return {name: reference_sql(name) for name in names()}
+    """The SQL that needs nothing but the stored tables."""
+    found = {name: reference_sql(name) for name in names()}
+    return {name: sql for name, sql in found.items() if "printed_items" not in sql}

@@ -8,24 +8,8 @@ WITH texts AS (
     LEFT JOIN (SELECT receipt_id, min(page_no) AS page_no FROM receipt_pages
                WHERE error IS NOT NULL OR text IS NULL GROUP BY receipt_id) b ON b.receipt_id = r.receipt_id
     LEFT JOIN receipt_pages e ON e.receipt_id = b.receipt_id AND e.page_no = b.page_no
-), groups AS (
-    SELECT receipt_id,
-           regexp_extract_all(text, '(.+?) \(Código:[\t-\r \x{85}\p{Z}]*(\p{Nd}+)[\t-\r \x{85}\p{Z}]*\) Vl\.[\t-\r \x{85}\p{Z}]*Total[\t-\r \x{85}\p{Z}]*\nQtde\.:([\p{Nd},.]+) UN:[\t-\r \x{85}\p{Z}]*([\p{L}\p{N}_]+)[\t-\r \x{85}\p{Z}]*Vl\.[\t-\r \x{85}\p{Z}]*Unit\.:[\t-\r \x{85}\p{Z}]*([\p{Nd},.]+) ([\p{Nd},.]+)', 1) AS g1,
-           regexp_extract_all(text, '(.+?) \(Código:[\t-\r \x{85}\p{Z}]*(\p{Nd}+)[\t-\r \x{85}\p{Z}]*\) Vl\.[\t-\r \x{85}\p{Z}]*Total[\t-\r \x{85}\p{Z}]*\nQtde\.:([\p{Nd},.]+) UN:[\t-\r \x{85}\p{Z}]*([\p{L}\p{N}_]+)[\t-\r \x{85}\p{Z}]*Vl\.[\t-\r \x{85}\p{Z}]*Unit\.:[\t-\r \x{85}\p{Z}]*([\p{Nd},.]+) ([\p{Nd},.]+)', 2) AS g2,
-           regexp_extract_all(text, '(.+?) \(Código:[\t-\r \x{85}\p{Z}]*(\p{Nd}+)[\t-\r \x{85}\p{Z}]*\) Vl\.[\t-\r \x{85}\p{Z}]*Total[\t-\r \x{85}\p{Z}]*\nQtde\.:([\p{Nd},.]+) UN:[\t-\r \x{85}\p{Z}]*([\p{L}\p{N}_]+)[\t-\r \x{85}\p{Z}]*Vl\.[\t-\r \x{85}\p{Z}]*Unit\.:[\t-\r \x{85}\p{Z}]*([\p{Nd},.]+) ([\p{Nd},.]+)', 3) AS g3,
-           regexp_extract_all(text, '(.+?) \(Código:[\t-\r \x{85}\p{Z}]*(\p{Nd}+)[\t-\r \x{85}\p{Z}]*\) Vl\.[\t-\r \x{85}\p{Z}]*Total[\t-\r \x{85}\p{Z}]*\nQtde\.:([\p{Nd},.]+) UN:[\t-\r \x{85}\p{Z}]*([\p{L}\p{N}_]+)[\t-\r \x{85}\p{Z}]*Vl\.[\t-\r \x{85}\p{Z}]*Unit\.:[\t-\r \x{85}\p{Z}]*([\p{Nd},.]+) ([\p{Nd},.]+)', 4) AS g4,
-           regexp_extract_all(text, '(.+?) \(Código:[\t-\r \x{85}\p{Z}]*(\p{Nd}+)[\t-\r \x{85}\p{Z}]*\) Vl\.[\t-\r \x{85}\p{Z}]*Total[\t-\r \x{85}\p{Z}]*\nQtde\.:([\p{Nd},.]+) UN:[\t-\r \x{85}\p{Z}]*([\p{L}\p{N}_]+)[\t-\r \x{85}\p{Z}]*Vl\.[\t-\r \x{85}\p{Z}]*Unit\.:[\t-\r \x{85}\p{Z}]*([\p{Nd},.]+) ([\p{Nd},.]+)', 5) AS g5,
-           regexp_extract_all(text, '(.+?) \(Código:[\t-\r \x{85}\p{Z}]*(\p{Nd}+)[\t-\r \x{85}\p{Z}]*\) Vl\.[\t-\r \x{85}\p{Z}]*Total[\t-\r \x{85}\p{Z}]*\nQtde\.:([\p{Nd},.]+) UN:[\t-\r \x{85}\p{Z}]*([\p{L}\p{N}_]+)[\t-\r \x{85}\p{Z}]*Vl\.[\t-\r \x{85}\p{Z}]*Unit\.:[\t-\r \x{85}\p{Z}]*([\p{Nd},.]+) ([\p{Nd},.]+)', 6) AS g6
-    FROM texts WHERE text IS NOT NULL
-), raw AS (
-    SELECT receipt_id, unnest(range(1, len(g1) + 1)) AS line_no, unnest(g1) AS g1, unnest(g2) AS g2,
-           unnest(g3) AS g3, unnest(g4) AS g4, unnest(g5) AS g5, unnest(g6) AS g6
-    FROM groups
 ), items AS (
-    SELECT receipt_id, line_no::INTEGER AS line_no, regexp_replace(g2, '^[\t-\r \x{85}\p{Z}]+|[\t-\r \x{85}\p{Z}]+$', '', 'g') AS code, regexp_replace(g1, '^[\t-\r \x{85}\p{Z}]+|[\t-\r \x{85}\p{Z}]+$', '', 'g') AS description,
-           CASE WHEN regexp_full_match(replace(g3, ',', '.'), '[0-9]+\.?[0-9]*|\.[0-9]+') THEN TRY_CAST(replace(g3, ',', '.') AS DECIMAL(12,4)) END AS quantity, g4 AS unit,
-           CASE WHEN regexp_full_match(replace(g5, ',', '.'), '[0-9]+\.?[0-9]*|\.[0-9]+') THEN TRY_CAST(replace(g5, ',', '.') AS DECIMAL(14,4)) END AS unit_price, CASE WHEN regexp_full_match(replace(g6, ',', '.'), '[0-9]+\.?[0-9]*|\.[0-9]+') THEN TRY_CAST(replace(g6, ',', '.') AS DECIMAL(18,4)) END AS line_total
-    FROM raw
+    SELECT * FROM printed_items
 ), status AS (
     SELECT t.receipt_id,
            CASE WHEN t.text IS NULL THEN 'unreadable'
