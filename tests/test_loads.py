@@ -155,3 +155,47 @@ def test_store_id_clash_is_refused_but_a_replay_is_not(spark):
                                   "store_id long, name string, city string")
     with pytest.raises(RuntimeError):
         check_new_ids(other, directory)
+
+
+def test_cleaned_tables_keep_their_purchases_when_loaded_into(spark, root, scratch):
+    from tillroll.plans.layout import retried_load_cleanup
+
+    retried_load_cleanup(spark, root, scratch)
+    stored = tables.purchases(spark, scratch).count(), tables.purchase_items(spark, scratch).count()
+    target = load.Target(scratch)
+    added = load.manual_load(spark, tables.manifest(spark, root), tables.manual_entries(spark, root), target).run()
+    loaded = added.where("status = 'loaded'").agg(F.count("*"), F.sum("accepted")).first()
+    assert stored[0] > 0 and loaded[0] > 0
+    assert _counts(spark, target) == (stored[0] + loaded[0], stored[1] + loaded[1])
+
+
+def test_tables_without_month_folders_are_refused(spark, root, scratch):
+    tables.purchases(spark, root).write.parquet(tables.table_path(scratch, "purchases"))
+    before = tables.purchases(spark, scratch).count()
+    with pytest.raises(ValueError, match="not partitioned"):
+        load.receipt_load(spark, tables.manifest(spark, root), tables.receipt_pages(spark, root), load.Target(scratch)).run()
+    assert tables.purchases(spark, scratch).count() == before
+
+
+def test_a_purchase_id_of_an_earlier_key_is_refused(spark, root, scratch):
+    target = load.Target(scratch)
+    manifest, entries = tables.manifest(spark, root), tables.manual_entries(spark, root)
+    load.manual_load(spark, manifest, entries, target).run()
+    counts = _counts(spark, target)
+    register = spark.read.parquet(target.keys)
+    register.withColumn("source_key", F.concat("source_key", F.lit("-other"))).write.parquet(f"{scratch}/other/loaded_keys")
+    with pytest.raises(RuntimeError, match="one purchase id"):
+        load.manual_load(spark, manifest, entries, load.Target(f"{scratch}/other")).run()
+    assert _counts(spark, target) == counts
+
+
+def test_purchases_loaded_before_there_was_a_register_are_known(spark, root, scratch):
+    first = load.Target(f"{scratch}/first")
+    manifest, entries = tables.manifest(spark, root), tables.manual_entries(spark, root)
+    load.manual_load(spark, manifest, entries, first).run()
+    bare = load.Target(f"{scratch}/bare")
+    for old, new in ((first.purchases, bare.purchases), (first.items, bare.items)):
+        spark.read.parquet(old).write.partitionBy("purchase_month").parquet(new)
+    counts = _counts(spark, bare)
+    load.manual_load(spark, manifest, entries, bare).run()
+    assert _counts(spark, bare) == counts == _counts(spark, first)

@@ -7,19 +7,19 @@ finishes the work without duplicates:
    loaded key its stable purchase id (a hash of the key). The plan is written
    to the run folder, which cuts its lineage: later steps and the returned
    result read the same decisions even after the stored tables change.
-2. **Items.** Append the items of planned keys that have no header yet,
-   leaving out (purchase_id, line_no) pairs already stored by an earlier,
-   interrupted run.
-3. **Headers.** Append one header per planned key without one, partitioned by
-   purchase month. Headers come last, and reports inner-join items to headers,
-   so no report sees the items of an unfinished load.
+2. **Items.** Append the items of planned keys that are not loaded yet.
+3. **Headers.** Append one header per such key, partitioned by purchase month.
+   Headers come last, and reports inner-join items to headers, so no report sees
+   the items of an unfinished load.
 4. **Audit and quarantine.** Record items saved against items submitted per
    key, and the rejected keys or lines with their reasons.
 
-A key whose header exists is loaded and is skipped, so a second run adds
-nothing, whatever date the key comes with. Probes of the stored tables only
-touch derived ids (see ``tillroll.functions.ids``). A load whose own items are
-not all stored fails.
+A register beside the tables names each key whose load began or ended, with its
+purchase id and month (``tillroll.sources.key_register``). Keys that ended are
+skipped, so a second run adds nothing, whatever date a key comes with. Stored
+purchases and items are only read for keys that began and didn't end, and only
+in their months, so a load takes no longer as history grows. A load fails if its
+own items are not all stored, or if a new key has the purchase id of another.
 """
 
 from __future__ import annotations
@@ -30,13 +30,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.ids import DERIVED_ID_FLOOR, stable_id
+from tillroll.functions.ids import stable_id
 from tillroll.functions.money import discount_or_zero, net_paid
 from tillroll.operators import batches
 from tillroll.operators.quality import manual_items
 from tillroll.operators.receipts import receipt_items
 from tillroll.session import new_run_dir
 from tillroll.sources import sinks, tables
+from tillroll.sources.key_register import KeyRegister
 
 LOADED = "loaded"
 
@@ -64,6 +65,10 @@ class Target:
     def items(self) -> str:
         return tables.table_path(self.root, "purchase_items")
 
+    @property
+    def keys(self) -> str:
+        return f"{self.root}/loaded_keys"
+
     @property
     def audit(self) -> str:
         return f"{self.root}/load_audit"
@@ -73,14 +78,6 @@ class Target:
         return f"{self.root}/quarantine"
 
 
-def _derived_headers(spark: SparkSession, target: Target) -> DataFrame:
-    return sinks.read_purchases_by_month(spark, target.purchases).where(F.col("purchase_id") >= DERIVED_ID_FLOOR)
-
-
-def _derived_items(spark: SparkSession, target: Target) -> DataFrame:
-    return sinks.read_items(spark, target.items).where(F.col("purchase_id") >= DERIVED_ID_FLOOR)
-
-
 def _finish_plan(decided: DataFrame) -> DataFrame:
     """Add ids, money and header presence to a frame holding a ``status`` per key."""
     loaded = F.col("status") == LOADED
@@ -160,11 +157,15 @@ class PurchaseLoad:
         self._item_rows = item_rows
         self._rejected_lines = rejected_lines
         self._plan: DataFrame | None = None
-        self._pending_path = f"{self.run_dir}/pending"
+        self._pending_path, self._saved_path = f"{self.run_dir}/pending", f"{self.run_dir}/saved"
+        self._headers_begun = False
+        self.register = KeyRegister(spark, target.keys, target.purchases)
 
     # Step 1
     def plan(self) -> DataFrame:
         if self._plan is None:
+            for table in (self.target.purchases, self.target.items):
+                sinks.require_months(self.spark, table)
             path = f"{self.run_dir}/plan"
             planned = self._raw_plan() if callable(self._raw_plan) else self._raw_plan
             planned.write.mode("overwrite").parquet(path)
@@ -176,50 +177,61 @@ class PurchaseLoad:
         return self._plan
 
     def _check_ids(self, planned: DataFrame) -> None:
-        clashes = (
-            planned.where(F.col("purchase_id").isNotNull())
-            .groupBy("purchase_id").agg(F.countDistinct("source_key").alias("keys"))
-            .where(F.col("keys") > 1).limit(1).count()
-        )
-        if clashes:
+        new = planned.where(F.col("purchase_id").isNotNull()).select("purchase_id", "source_key")
+        keys = new.unionByName(self.register.namesakes(new))
+        if not keys.groupBy("purchase_id").agg(F.countDistinct("source_key").alias("keys")).where("keys > 1").isEmpty():
             raise RuntimeError("two source keys hash to one purchase id; load refused")
 
     def pending(self) -> DataFrame:
-        """Planned keys that still have no header in the target, checked anew on every call."""
-        current = _derived_headers(self.spark, self.target).select("purchase_id")
-        return self.plan().where(F.col("status") == LOADED).join(current, "purchase_id", "left_anti")
+        """Planned keys that are not loaded yet, checked anew on every call."""
+        return self.plan().where(F.col("status") == LOADED).join(self.register.ended(), "purchase_id", "left_anti")
 
     # Step 2
     def write_items(self) -> None:
         self.pending().write.mode("overwrite").parquet(self._pending_path)
-        pending = self.spark.read.parquet(self._pending_path)
+        pending = self.added()
         rows = self._item_rows(pending)
-        stored = _derived_items(self.spark, self.target).select("purchase_id", "line_no").join(
-            pending.select("purchase_id"), "purchase_id", "left_semi")
-        missing = rows.join(stored, ["purchase_id", "line_no"], "left_anti")
-        sinks.append_items(missing, self.target.items)
+        begun = self.register.begun(pending)
+        months = self.register.months(begun)
+        columns = ["purchase_id", "line_no"]
+        if months:  # an earlier load was interrupted; what it stored is left out now, but counts as saved
+            stored = sinks.read_items(self.spark, self.target.items).where(sinks.in_months(months)).join(
+                begun, "purchase_id", "left_semi")
+            stored.select(*columns).write.mode("overwrite").parquet(f"{self._saved_path}/part=earlier")
+            rows = rows.join(self.spark.read.parquet(f"{self._saved_path}/part=earlier"), columns, "left_anti")
+        self.register.begin(pending, self.run_id)
+        rows.write.mode("overwrite").parquet(f"{self._saved_path}/part=now")
+        sinks.append_items(self.spark.read.schema(rows.schema).parquet(f"{self._saved_path}/part=now"), self.target.items)
 
     # Step 3
     def write_headers(self) -> None:
-        headers = self.pending().select(
+        path = f"{self.run_dir}/headers-{uuid.uuid4().hex}"
+        self.pending().write.parquet(path)
+        pending = self.spark.read.parquet(path)
+        headers = pending.select(
             "purchase_id", "user_id", "store_id", "purchase_date", "gross_total", "discount", "net_paid",
             F.col("submitted_at").alias("created_at"))
+        begun = self.register.begun(pending, but_for=None if self._headers_begun else self.run_id)
+        months = self.register.months(begun)
+        if months:
+            stored = sinks.read_purchases_by_month(self.spark, self.target.purchases).where(sinks.in_months(months))
+            headers = headers.join(stored.select("purchase_id"), "purchase_id", "left_anti")
+        self._headers_begun = True
         sinks.write_purchases_by_month(headers, self.target.purchases, mode="append")
+        self.register.end(pending, self.run_id)
 
     # Step 4
     def write_audit(self) -> DataFrame:
-        plan = self.plan()
-        loaded = plan.where(F.col("status") == LOADED).select("source_key", "purchase_id", F.col("items").alias("total"))
-        saved = _derived_items(self.spark, self.target).join(loaded.select("purchase_id"), "purchase_id", "left_semi") \
-            .groupBy("purchase_id").agg(F.count(F.lit(1)).alias("saved"))
-        audit = loaded.join(saved, "purchase_id", "left").select(
-            "source_key", "purchase_id",
-            F.coalesce("saved", F.lit(0).cast("bigint")).alias("saved"),
-            "total",
+        """Record the items saved of each key that this load added, and what it rejected."""
+        saved = self.spark.read.schema("purchase_id long").parquet(self._saved_path).groupBy("purchase_id").agg(
+            F.count(F.lit(1)).alias("saved"))
+        audit = self.added().select("source_key", "purchase_id", F.col("items").alias("total")).join(
+            saved, "purchase_id", "left").select(
+            "source_key", "purchase_id", F.coalesce("saved", F.lit(0).cast("bigint")).alias("saved"), "total",
         ).withColumn("complete", F.col("saved") == F.col("total"))
         audit.withColumn("run_id", F.lit(self.run_id)).withColumn("kind", F.lit(self.kind)) \
             .write.mode("append").parquet(self.target.audit)
-        rejected = plan.where(F.col("status") != LOADED).select("source_key", "user_id", "status")
+        rejected = self.plan().where(F.col("status") != LOADED).select("source_key", "user_id", "status")
         rejected.withColumn("run_id", F.lit(self.run_id)).write.mode("append").parquet(
             f"{self.target.quarantine}/{self.kind}_keys")
         if self._rejected_lines is not None:
@@ -238,7 +250,7 @@ class PurchaseLoad:
         self.plan()
         self.write_items()
         self.write_headers()
-        if not self.write_audit().join(self.added().select("purchase_id"), "purchase_id", "left_semi").where(~F.col("complete")).isEmpty():
+        if not self.write_audit().where(~F.col("complete")).isEmpty():
             raise RuntimeError(f"items saved differ from items submitted; see {self.target.audit}")
         return self.result()
 
@@ -288,9 +300,9 @@ def load_state(spark: SparkSession, plan: DataFrame, target: Target) -> DataFram
     """Per loaded key: headers and items now stored under its id, against the items expected."""
     loaded = plan.where(F.col("status") == LOADED).select("source_key", "purchase_id",
                                                           F.col("items").alias("expected_items"))
-    headers = _derived_headers(spark, target).join(loaded.select("purchase_id"), "purchase_id", "left_semi") \
+    headers = sinks.read_purchases_by_month(spark, target.purchases).join(loaded.select("purchase_id"), "purchase_id", "left_semi") \
         .groupBy("purchase_id").agg(F.count(F.lit(1)).alias("headers"))
-    items = _derived_items(spark, target).join(loaded.select("purchase_id"), "purchase_id", "left_semi") \
+    items = sinks.read_items(spark, target.items).join(loaded.select("purchase_id"), "purchase_id", "left_semi") \
         .groupBy("purchase_id").agg(F.count(F.lit(1)).alias("items"))
     zero = F.lit(0).cast("bigint")
     return loaded.join(headers, "purchase_id", "left").join(items, "purchase_id", "left").select(

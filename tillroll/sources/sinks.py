@@ -9,8 +9,10 @@ adaptive execution splits large ones, so the number of files follows the data.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +33,32 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         raise
 
 
+def columns_of(spark: SparkSession, path: str) -> list[str] | None:
+    """The columns of the table at ``path``, its month folders included; None if nothing is stored there."""
+    try:
+        return spark.read.parquet(path).columns
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def require_months(spark: SparkSession, path: str) -> None:
+    """Refuse a stored table without month folders.
+
+    Added beside its files, month folders would hide them from every reader.
+    """
+    columns = columns_of(spark, path)
+    if columns is not None and MONTH_COLUMN not in columns:
+        raise ValueError(f"{path} is not partitioned by {MONTH_COLUMN}; write it with tillroll.plans.layout first")
+
+
+def in_months(months: list[dt.date | None]) -> Column:
+    """Whether a row lies in one of the month folders."""
+    month = F.col(MONTH_COLUMN)
+    return F.coalesce(month.isin([m for m in months if m is not None]), F.lit(None in months))
+
+
 def with_purchase_month(purchases: DataFrame) -> DataFrame:
     return purchases.withColumn(MONTH_COLUMN, F.trunc("purchase_date", "month"))
 
