@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import os
 import tempfile
 
@@ -97,3 +98,33 @@ def test_store_stream_equals_batch_load(spark, root, scratch):
     assert sorted(got) == sorted(expected)
     assert sorted(spark.read.parquet(directory.added_path).collect()) == sorted(
         spark.read.parquet(batch_dir.added_path).collect())
+
+
+def test_report_follows_the_tables_that_loads_write(spark, root, scratch):
+    from tillroll.plans import layout, load_report
+
+    for name, write in (("purchases", layout.purchases_month_layout),
+                        ("purchase_items", layout.purchase_items_month_layout)):
+        write(spark, root, tables.table_path(scratch, name))
+    stored = monthly.monthly_spend_stream(spark, scratch, f"{scratch}/before").collect()
+    assert stored and sorted(stored) == sorted(monthly.monthly_spend_stream(spark, root).collect())
+    live = sorted(monthly.live_spend_report(spark, root, scratch, f"{scratch}/live").collect())
+    batch = load_report.load_then_report(spark, root, scratch)  # everything is loaded, so this only reports
+    assert live == sorted(batch.select("user_id", "month", "purchases", "spend").collect())
+    assert live == sorted(monthly.live_spend_report(spark, root, scratch, f"{scratch}/live").collect())
+
+
+def test_a_repeated_batch_restores_its_months(spark, scratch):
+    from tillroll.streaming.monthly import MONTHS, _renew_months, current_months
+
+    def rows(*spec):
+        return spark.createDataFrame([(u, 1, decimal.Decimal(s), dt.date(2025, m, 1)) for u, m, s in spec], MONTHS)
+
+    _renew_months(spark, rows(("a", 1, 5), ("b", 1, 6), (None, 2, 7)), 0, scratch)
+    _renew_months(spark, rows(("a", 1, 8)), 1, scratch)
+    expected = sorted(current_months(spark, scratch).collect(), key=str)
+    assert sorted(int(r.spend) for r in expected) == [6, 7, 8]
+    # A stop between removing and replacing the month, made up for the test.
+    os.rename(f"{scratch}/monthly_spend/month=2025-01-01", f"{scratch}/lost")
+    _renew_months(spark, rows(("a", 1, 8)), 1, scratch)
+    assert sorted(current_months(spark, scratch).collect(), key=str) == expected

@@ -94,6 +94,11 @@ CONTACTS = _fields(
     ("email", T.StringType()),
 )
 
+RECEIPT_FILES = _fields(
+    ("file_name", T.StringType()),
+    ("content", T.BinaryType()),
+)
+
 TABLES = {
     "stores": STORES,
     "purchases": PURCHASES,
@@ -103,6 +108,7 @@ TABLES = {
     "manual_entries": MANUAL_ENTRIES,
     "store_submissions": STORE_SUBMISSIONS,
     "contacts": CONTACTS,
+    "receipt_files": RECEIPT_FILES,
 }
 
 # Item rows as produced by receipt extraction, before they get a purchase id.

@@ -1,7 +1,8 @@
-"""Reading a folder of receipt documents into one row per decoded page.
+"""Reading uploaded receipt documents into one row per decoded page.
 
-Files are read with Spark's ``binaryFile`` source, so listing and reading are
-spread over the executors. Each file is decoded inside an Arrow-batched
+Documents come from a folder, read with Spark's ``binaryFile`` source, or from
+the table of uploads. Either can be a stream (``tillroll.streaming.uploads``).
+Each file is decoded inside an Arrow-batched
 ``mapInPandas`` task by a caller-supplied decoder ``bytes -> list[str]`` of
 page texts. A file that fails to decode gives one row with its error instead of
 failing the job. No PDF library ships with the package: pass a decoder built on
@@ -16,18 +17,14 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
 
 Decoder = Callable[[bytes], list[str]]
-
-# The receipt id is the value of a ``receipt_id=`` folder when there is one,
-# else the file name without its extension.
-_PARTITION_ID = r"receipt_id=([^/]+)/[^/]*$"
-_FILE_STEM = r"([^/]+?)(\.[^./]*)?$"
-
+#: What Spark's binaryFile source gives for each file.
+BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 def form_feed_pages(data: bytes) -> list[str]:
     """Pages of a UTF-8 text receipt separated by form feeds; one final newline is dropped."""
@@ -52,19 +49,24 @@ def _decode_batches(decoder: Decoder):
     return run
 
 
-def receipt_file_scan(spark: SparkSession, folder: str, decoder: Decoder = form_feed_pages,
-                      glob: str = "*") -> DataFrame:
-    """One row per decoded page of every matching file under ``folder``.
+def is_document(name: Column | str) -> Column:
+    """Whether a file is read at all: only documents are, by the end of their name in any case."""
+    return F.coalesce(F.lower(name).endswith(".pdf"), F.lit(False))
+
+
+def folder_files(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
+    """The files under ``folder``: name and content."""
+    reader = spark.readStream.schema(BINARY_FILE) if stream else spark.read
+    found = reader.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return found.select(F.url_decode(F.substring_index("path", "/", -1)).alias("file_name"), "content")
+
+
+def decoded_pages(files: DataFrame, decoder: Decoder = form_feed_pages) -> DataFrame:
+    """One row per page of every document in ``files`` (file_name, content), named by its file.
 
     The decoding functions of this module are shipped to the Python workers by
     value, so executors need not have the package installed.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    files = (
-        spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
-        .load(folder)
-    )
-    rid = F.coalesce(F.nullif(F.regexp_extract("path", _PARTITION_ID, 1), F.lit("")),
-                     F.regexp_extract("path", _FILE_STEM, 1))
-    return files.select(rid.alias("receipt_id"), "content").mapInPandas(
-        _decode_batches(decoder), schema=schemas.RECEIPT_PAGES)
+    documents = files.where(is_document("file_name")).select(F.col("file_name").alias("receipt_id"), "content")
+    return documents.mapInPandas(_decode_batches(decoder), schema=schemas.RECEIPT_PAGES)

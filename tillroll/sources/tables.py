@@ -52,5 +52,9 @@ def store_submissions(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "store_submissions")
 
 
+def receipt_files(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "receipt_files")
+
+
 def contacts(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "contacts")

@@ -8,18 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.sources import tables
+from tillroll.sources.sinks import MONTH_COLUMN, columns_of
+
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
                  files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` as they appear in ``folder``.
 
-    Files are named ``<name>.parquet`` or ``<name>-<anything>.parquet``;
-    ``files_per_batch`` bounds how many files one micro-batch takes.
+    Files are named ``<name>.parquet`` or ``<name>-<anything>.parquet``. Where
+    ``<name>.parquet`` is a table with month folders, as loads write it, its own
+    files are streamed. ``files_per_batch`` bounds how many files one
+    micro-batch takes.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    stored = tables.table_path(folder, name)
+    if MONTH_COLUMN in (columns_of(spark, stored) or []):
+        return reader.parquet(stored).select(*schema.fieldNames())
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
 def batch_path(output: str, part: str, batch_id: int) -> str:
