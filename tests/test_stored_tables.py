@@ -81,3 +81,29 @@ def test_chosen_store_names_narrow_the_whole_report(spark, root, scratch):
         assert r.up_pct == pytest.approx(same.top_increase_pct) and r.down_pct == pytest.approx(same.top_drop_pct)
     assert period_report.period_report(spark, root, f"{scratch}/none", names=[]).count() == 0
     assert details(spark, root, FIRST_DAY, LAST_DAY).count() > sum(r.items for r in chosen)
+
+
+def test_price_history_renews_only_touched_months(spark, root, scratch):
+    import datetime as dt
+
+    from tillroll.plans.load import Target
+    from tillroll.plans.price_history import PriceHistory, price_history_refresh
+    from tillroll.plans.reports import product_price_stats
+
+    kept, fresh = f"{scratch}/history", f"{scratch}/fresh"
+    for name, write in (("purchases", layout.purchases_month_layout),
+                        ("purchase_items", layout.purchase_items_month_layout)):
+        write(spark, root, tables.table_path(scratch, name))
+    tables.stores(spark, root).write.parquet(tables.table_path(scratch, "stores"))
+    first = {tuple(r)[:-1]: r.renewed for r in price_history_refresh(spark, root, scratch, kept).collect()}
+    loaded = {r[0] for r in spark.read.parquet(Target(scratch).keys).select("purchase_month").distinct().collect()}
+    assert {row[0] for row, renewed in first.items() if renewed} == loaded & {row[0] for row in first} != set()
+    assert not all(first.values())
+    again = {tuple(r)[:-1]: r.renewed for r in price_history_refresh(spark, root, scratch, kept).collect()}
+    assert set(again) == set(first) and not any(again.values())
+    scratched = PriceHistory(spark, fresh, Target(scratch), tables.stores(spark, root))
+    scratched.refresh()
+    history = PriceHistory(spark, kept, Target(scratch), tables.stores(spark, root))
+    assert sorted(history.monthly().collect(), key=str) == sorted(scratched.monthly().collect(), key=str)
+    year = history.product_stats(dt.date(2025, 1, 1), dt.date(2025, 12, 31)).collect()
+    assert sorted(year, key=str) == sorted(product_price_stats(spark, scratch).collect(), key=str)

@@ -171,3 +171,83 @@ def grocery_price_index(details: DataFrame) -> DataFrame:
         "month", "matched",
         (F.lit(100.0) * (F.exp("log_change") - 1)).alias("change_pct"),
         (F.lit(100.0) * F.exp(F.coalesce(F.sum("log_change").over(by_month), F.lit(0.0)))).alias("price_index"))
+
+
+def monthly_price_sums(details: DataFrame) -> DataFrame:
+    """What each month's prices of a product add to its statistics: their sum, number and extremes."""
+    known = details.where(F.col("code").isNotNull() & F.col("description").isNotNull())
+    return known.groupBy(month_start("purchase_date").alias("month"), *PRODUCT_KEY).agg(
+        F.sum("unit_price").cast("decimal(28,4)").alias("price_sum"),
+        F.count("unit_price").alias("n"),
+        F.max("unit_price").alias("max_price"),
+        F.min("unit_price").alias("min_price"))
+
+
+def merged_price_stats(monthly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Product price statistics from ``monthly_price_sums``, equal to those taken from the prices themselves."""
+    merged = monthly.groupBy(*by, *PRODUCT_KEY).agg(
+        (F.sum("price_sum").cast("double") / F.nullif(F.sum("n"), F.lit(0))).alias("mean_price"),
+        F.max("max_price").alias("max_price"), F.min("min_price").alias("min_price"), F.sum("n").alias("n"))
+    return merged.select(*by, *PRODUCT_KEY, *STAT_COLUMNS)
+
+
+def basket_store_comparison(details: DataFrame) -> DataFrame:
+    """What the products that each user buys cost at each of their stores, against what they paid.
+
+    A price at a store name is the unweighted mean of all users' prices there.
+    Rows are first summed per user, product and store name, and prices per
+    product and store name. So what is joined grows with the products that
+    people buy, not with their purchases.
+    """
+    product = ["code", "description", "unit"]
+    bought = details.where(F.col("code").isNotNull() & F.col("description").isNotNull()
+                           & F.col("unit_price").isNotNull() & (F.col("quantity") > 0))
+    prices = bought.groupBy(*product, "store_name").agg(exact_mean("unit_price").alias("price"))
+    baskets = bought.groupBy("user_id", *product).agg(
+        F.sum("quantity").cast("double").alias("quantity"),
+        F.sum(F.col("quantity") * F.col("unit_price")).cast("double").alias("spent"))
+    sizes = baskets.groupBy("user_id").agg(F.count(F.lit(1)).alias("basket_products"))
+    visited = bought.select("user_id", "store_name").distinct()
+    compared = (
+        baskets.join(visited, "user_id").join(prices, [*product, "store_name"])
+        .groupBy("user_id", "store_name").agg(
+            F.count(F.lit(1)).alias("products"), F.sum("spent").alias("paid"),
+            F.sum(F.col("quantity") * F.col("price")).alias("cost_here")))
+    return compared.join(sizes, "user_id").select(
+        "user_id", "store_name", "basket_products", "products", "paid", "cost_here",
+        F.when(F.col("paid") > 0, 100 * F.col("cost_here") / F.col("paid")).alias("cost_pct"))
+
+
+def spend_change_drivers(before: DataFrame, now: DataFrame) -> DataFrame:
+    """How far prices, quantities, and new or dropped products each changed users' spending between two periods.
+
+    Products bought in both periods are compared at the old prices. A product
+    counts in a period if its quantity and spend there are above 0.
+    """
+    product = ["user_id", "code", "description", "unit"]
+
+    def when(now: bool, column: str) -> Column:
+        return F.sum(F.when(F.col("now") == F.lit(now), F.col(column)))
+
+    rows = before.withColumn("now", F.lit(False)).unionByName(now.withColumn("now", F.lit(True)))
+    sums = rows.where(F.col("description").isNotNull()).groupBy(*product).agg(
+        when(False, "quantity").alias("old_quantity"), when(False, "line_total").alias("old_spend"),
+        when(True, "quantity").alias("new_quantity"), when(True, "line_total").alias("new_spend"))
+    old = F.coalesce((F.col("old_quantity") > 0) & (F.col("old_spend") > 0), F.lit(False))
+    new = F.coalesce((F.col("new_quantity") > 0) & (F.col("new_spend") > 0), F.lit(False))
+    at_old_prices = F.col("new_quantity").cast("double") * F.col("old_spend").cast("double") / F.col(
+        "old_quantity").cast("double")
+
+    def total(condition: Column, column: str) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col(column))), F.lit(0)).cast("decimal(28,4)")
+
+    users = sums.groupBy("user_id").agg(
+        total(old & new, "old_spend").alias("kept_before"), total(old & new, "new_spend").alias("kept_now"),
+        F.sum(F.when(old & new, at_old_prices)).alias("kept_at_old_prices"),
+        total(old & ~new, "old_spend").alias("dropped"), total(new & ~old, "new_spend").alias("added"))
+    kept = users.where(F.col("kept_at_old_prices").isNotNull())
+    return kept.select(
+        "user_id", "kept_before", "kept_now", "kept_at_old_prices",
+        (100 * F.col("kept_now").cast("double") / F.col("kept_at_old_prices")).alias("price_index"),
+        (100 * F.col("kept_at_old_prices") / F.col("kept_before").cast("double")).alias("quantity_index"),
+        "dropped", "added")

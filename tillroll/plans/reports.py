@@ -269,3 +269,14 @@ def forecast_backtest(spark: SparkSession, root: str, start: DateLike = YEAR_STA
 
 def grocery_price_index(spark: SparkSession, root: str) -> DataFrame:
     return prices.grocery_price_index(details(spark, root, FIRST_DAY, LAST_DAY))
+
+
+def basket_store_comparison(spark: SparkSession, root: str, start: DateLike = YEAR_START,
+                            end: DateLike = YEAR_END) -> DataFrame:
+    return prices.basket_store_comparison(details(spark, root, start, end))
+
+
+def spend_change_drivers(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
+    """What changed every user's spending from the year before to ``year``."""
+    before, now = (details(spark, root, dt.date(y, 1, 1), dt.date(y, 12, 31)) for y in (year - 1, year))
+    return prices.spend_change_drivers(before, now)
