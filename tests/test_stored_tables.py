@@ -107,3 +107,23 @@ def test_price_history_renews_only_touched_months(spark, root, scratch):
     assert sorted(history.monthly().collect(), key=str) == sorted(scratched.monthly().collect(), key=str)
     year = history.product_stats(dt.date(2025, 1, 1), dt.date(2025, 12, 31)).collect()
     assert sorted(year, key=str) == sorted(product_price_stats(spark, scratch).collect(), key=str)
+
+
+def test_nothing_is_left_of_erased_users_after_loads(spark, scratch):
+    from tillroll.plans import load
+    from tillroll.streaming import receipts
+
+    root = os.path.join(data_dir(), "sf0.01")  # some of its contacts have no email address
+    rows = erasure.erasure_after_loads(spark, root, scratch).collect()
+    users = {r.user_id for r in erasure.requesters(tables.contacts(spark, root)).collect()}
+    assert {r.user_id for r in rows} == users and len(rows) == len(users)
+    assert all(r.remaining == 0 for r in rows) and any(r.source_keys for r in rows)
+    keys = {r.source_key for r in tables.manifest(spark, root).collect() if r.user_id in users}
+    for folder, _, files in os.walk(scratch):
+        if any(f.endswith(".parquet") for f in files):  # a search of its own through every column
+            text = {str(value) for row in spark.read.parquet(folder).collect() for value in row}
+            assert not text & (users | keys), folder
+    before = tables.purchases(spark, scratch).count(), tables.purchase_items(spark, scratch).count()
+    load.manual_entry_load(spark, scratch, scratch)
+    receipts.receipt_stream_load(spark, scratch, f"{scratch}/receipt_stream", scratch)
+    assert before == (tables.purchases(spark, scratch).count(), tables.purchase_items(spark, scratch).count())

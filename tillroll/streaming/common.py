@@ -16,9 +16,9 @@ def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructTy
                  files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` as they appear in ``folder``.
 
-    Files are named ``<name>.parquet`` or ``<name>-<anything>.parquet``. Where
-    ``<name>.parquet`` is a table with month folders, as loads write it, its own
-    files are streamed. ``files_per_batch`` bounds how many files one
+    Files are named ``<name>.parquet`` or ``<name>-<anything>.parquet``. Either
+    may also be a folder of files, with month folders or without, as the jobs
+    write their tables. ``files_per_batch`` bounds how many files one
     micro-batch takes.
     """
     reader = spark.readStream.schema(schema)
@@ -27,7 +27,7 @@ def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructTy
     stored = tables.table_path(folder, name)
     if MONTH_COLUMN in (columns_of(spark, stored) or []):
         return reader.parquet(stored).select(*schema.fieldNames())
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+    return reader.parquet(os.path.join(folder, f"{name}*.parquet"))
 
 
 def batch_path(output: str, part: str, batch_id: int) -> str:
