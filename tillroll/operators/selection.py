@@ -93,20 +93,19 @@ def purchase_details(items: DataFrame, purchases: DataFrame, stores: DataFrame,
                      start: DateLike, end: DateLike) -> DataFrame:
     """Each line item of the period with its purchase date and its store's name and city.
 
-    The period filter reaches the header scan, headers meet the (small, fixed)
-    store directory, and items then join their headers on (user_id,
-    purchase_id). Spark chooses both joins by the measured size of their sides,
-    and splits the partition of a busy store or user where it shuffles. Items without
-    a header in the period, and headers with a missing or unknown store, give
-    nothing.
+    The period filter reaches the header scan. Items join their headers on
+    (user_id, purchase_id) first, and the (small, fixed) store directory last,
+    so shuffled rows don't carry store names. The order also matters for small
+    tables: Spark takes the size of a join to be the product of its sides, and
+    would rather broadcast all items than headers that have met the stores.
+    It splits the partition of a busy store or user where it shuffles. Items
+    without a header in the period, and headers with a missing or unknown
+    store, give nothing.
     """
-    headers = (
-        headers_in_period(purchases, start, end)
-        .select("user_id", "purchase_id", "purchase_date", "store_id")
-        .join(store_names(stores), "store_id")
-        .drop("store_id")
-    )
-    return in_months_of(items, start, end).join(headers, ["user_id", "purchase_id"]).select(*DETAIL_COLUMNS)
+    headers = headers_in_period(purchases, start, end).where(F.col("store_id").isNotNull()).select(
+        "user_id", "purchase_id", "purchase_date", "store_id")
+    rows = in_months_of(items, start, end).join(headers, ["user_id", "purchase_id"])
+    return rows.join(store_names(stores), "store_id").select(*DETAIL_COLUMNS)
 
 
 def details_by_store(details: DataFrame, names: Sequence[str] | None) -> DataFrame:
