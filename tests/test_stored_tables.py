@@ -5,11 +5,14 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tillroll import schemas
+from tillroll.operators.selection import purchase_details, tenant_scan
 from tillroll.plans import erasure, layout, load_report, period_report, store_load
 from tillroll.plans.reports import FIRST_DAY, LAST_DAY, details
-from tillroll.sources import tables
+from tillroll.sources import buckets, sinks, tables
 
 
 @pytest.fixture(scope="module")
@@ -127,3 +130,44 @@ def test_nothing_is_left_of_erased_users_after_loads(spark, scratch):
     load.manual_entry_load(spark, scratch, scratch)
     receipts.receipt_stream_load(spark, scratch, f"{scratch}/receipt_stream", scratch)
     assert before == (tables.purchases(spark, scratch).count(), tables.purchase_items(spark, scratch).count())
+
+
+def exchanges(df, key):
+    return df._jdf.queryExecution().executedPlan().toString().count(f"Exchange hashpartitioning({key}")
+
+
+def test_bucketed_tables_join_without_moving_rows(spark, root, scratch):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    name = "t" + scratch[-32:]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        buckets.write_purchase_buckets(tables.purchases(spark, root), tables.purchase_items(spark, root), name, scratch, 4)
+        buckets.register_purchase_buckets(spark, f"{name}_again", scratch, 4)
+        for prefix in (name, f"{name}_again"):
+            found = purchase_details(spark.table(f"{prefix}_purchase_items"), spark.table(f"{prefix}_purchases"),
+                                     tables.stores(spark, root), "2025-01-01", "2025-12-31")
+            assert exchanges(found, "user_id") == 0
+            assert exchanges(details(spark, root), "user_id") == 2
+            assert sorted(found.collect(), key=str) == sorted(details(spark, root).collect(), key=str)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_a_lookup_skips_row_groups_without_the_id(spark, scratch):
+    """Even ids in mixed order, too many for a Parquet dictionary: only a Bloom filter can tell that an odd one is absent."""
+    rows = spark.range(400_000).select(
+        *(F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.PURCHASE_ITEMS if f.name not in ("purchase_id", "user_id")),
+        (F.col("id") * 2).alias("purchase_id"), F.sha2(F.col("id").cast("string"), 256).alias("user_id"),
+        F.lit("2025-03-01").cast("date").alias("purchase_date")).orderBy(F.xxhash64("purchase_id"))
+    sinks.append_items(rows, scratch)
+    items = sinks.read_items(spark, scratch)
+
+    def scanned(df):
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan()
+        leaf = plan.collectLeaves().head()
+        return leaf.metrics().apply("numOutputRows").value()
+
+    assert scanned(items.where("purchase_id = 4000")) > 0
+    assert scanned(items.where("purchase_id = 4001")) == 0
+    assert scanned(tenant_scan(items, "nobody")) == 0

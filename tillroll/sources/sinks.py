@@ -5,6 +5,8 @@ of the purchase's month), so a report's date filter prunes whole folders. They
 are never partitioned by user: one heavy user would make one huge partition.
 Rows are rebalanced by month before a write: small months share a task, and
 adaptive execution splits large ones, so the number of files follows the data.
+Bloom filters on purchase and user ids let a lookup of one purchase or user skip
+the row groups that lack it.
 """
 
 from __future__ import annotations
@@ -22,6 +24,13 @@ MONTH_COLUMN = "purchase_month"
 PURCHASES_BY_MONTH = T.StructType([*schemas.PURCHASES.fields, T.StructField(MONTH_COLUMN, T.DateType(), True)])
 ITEMS_BY_MONTH = T.StructType([*schemas.PURCHASE_ITEMS.fields, T.StructField(MONTH_COLUMN, T.DateType(), True)])
 
+#: Parquet settings for tables that are searched by id. The size of each Bloom filter follows the ids of its row group.
+LOOKUP_OPTIONS = {
+    "parquet.bloom.filter.enabled#purchase_id": "true",
+    "parquet.bloom.filter.enabled#user_id": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+}
+
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table at ``path``, or an empty frame of ``schema`` when nothing was written yet."""
@@ -69,18 +78,24 @@ def write_purchases_by_month(purchases: DataFrame, path: str, mode: str = "overw
 
 
 def _write_by_month(rows: DataFrame, path: str, mode: str) -> None:
-    rows.hint("rebalance", MONTH_COLUMN).write.mode(mode).partitionBy(MONTH_COLUMN).parquet(path)
+    rows.hint("rebalance", MONTH_COLUMN).write.mode(mode).options(**LOOKUP_OPTIONS).partitionBy(
+        MONTH_COLUMN).parquet(path)
 
 
 def read_purchases_by_month(spark: SparkSession, path: str) -> DataFrame:
     return read_or_empty(spark, path, PURCHASES_BY_MONTH)
 
 
+def with_month_of_purchase(items: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Items with the month of their purchase; null where there is no purchase."""
+    months = with_purchase_month(purchases).select("user_id", "purchase_id", F.col(MONTH_COLUMN).alias("_month"))
+    return items.join(months, ["user_id", "purchase_id"], "left").withColumn(MONTH_COLUMN, F.col("_month")).select(
+        *ITEMS_BY_MONTH.fieldNames())
+
+
 def write_items_by_month(items: DataFrame, purchases: DataFrame, path: str) -> None:
     """Write items partitioned by the month of their purchase, replacing the table."""
-    months = with_purchase_month(purchases).select("user_id", "purchase_id", MONTH_COLUMN)
-    rows = items.join(months, ["user_id", "purchase_id"], "left").select(*ITEMS_BY_MONTH.fieldNames())
-    _write_by_month(rows, path, "overwrite")
+    _write_by_month(with_month_of_purchase(items, purchases), path, "overwrite")
 
 
 def append_items(items: DataFrame, path: str) -> None:
