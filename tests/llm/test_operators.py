@@ -155,6 +155,45 @@ def test_benchmark_leaks(spark, corpus):
     assert decontaminate.benchmark_leaks(df, benchmark.limit(0)).count() == 0
 
 
+def closest_window(text, item):
+    """The highest similarity of an item-sized window of the text, by plain counting."""
+    def shingles(text):
+        words = text.lower().split()
+        return [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+
+    own, wanted = shingles(text), Counter(shingles(item))
+    if not set(own) & set(wanted):
+        return 0.0
+    size, best = wanted.total(), 0.0
+    for start in range(max(1, len(own) - size + 1)):
+        window = Counter(own[start:start + size])
+        best = max(best, (window & wanted).total() / (window | wanted).total())
+    return best
+
+
+def test_altered_benchmark_items_equal_brute_force(spark):
+    rng = random.Random(11)
+    items = {i: " ".join(f"w{rng.randrange(3000)}" for _ in range(rng.randrange(6, 60))) for i in range(400)}  # made up
+    items |= {400 + i: " ".join(items[i].split()[:-1] + ["other"]) for i in range(50)} | {450: "la " * 40}
+    texts = {}
+    for i, item in items.items():
+        words = item.split()
+        for _ in range(rng.randrange(3)):
+            words[rng.randrange(len(words))] = "changed"
+        around = [f"w{rng.randrange(3000)}" for _ in range(rng.choice([0, 5, 40]))]
+        texts[i] = " ".join(around + words[rng.randrange(3):] + around)
+    expected = {}
+    for doc, text in texts.items():
+        for i, item in items.items():
+            if (similarity := closest_window(text, item)) >= 0.75:
+                expected[doc, i] = round(similarity, 9)
+    found = decontaminate.benchmark_leaks(
+        spark.createDataFrame(list(texts.items()), "doc_id long, text string"),
+        spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): round(r.similarity, 9) for r in found} == expected
+    assert 0.75 in expected.values() or min(expected.values()) < 0.77
+
+
 def test_tokens_round_trip(spark, corpus):
     tiktoken = pytest.importorskip("tiktoken")
     docs, df = corpus
