@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -171,3 +172,13 @@ def test_a_lookup_skips_row_groups_without_the_id(spark, scratch):
     assert scanned(items.where("purchase_id = 4000")) > 0
     assert scanned(items.where("purchase_id = 4001")) == 0
     assert scanned(tenant_scan(items, "nobody")) == 0
+
+
+def test_the_number_of_buckets_follows_the_items(spark, root, monkeypatch):
+    items = tables.purchase_items(spark, root)
+    monkeypatch.setattr(buckets, "ITEMS_PER_BUCKET", -(-items.count() // 6))
+    prefix = f"t{uuid.uuid4().hex}"
+    found = layout.purchase_details_by_bucket(spark, root, prefix=prefix)
+    described = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE EXTENDED {prefix}_purchase_items").collect()}
+    assert described["Num Buckets"] == "6"
+    assert sorted(found.collect(), key=str) == sorted(details(spark, root).collect(), key=str)

@@ -15,23 +15,32 @@ from tillroll import schemas
 from tillroll.sources import sinks
 
 KEY = ["user_id", "purchase_id"]
+#: A bucket is sorted by one task, in about 500 bytes of memory per item.
+ITEMS_PER_BUCKET = 1_500_000
+
+
+def bucket_count(items: DataFrame) -> int:
+    """So many buckets that none outgrows a task, however many items there are."""
+    return max(4, -(-items.count() // ITEMS_PER_BUCKET))
 
 
 def write_bucketed(rows: DataFrame, name: str, path: str, buckets: int) -> None:
     """Store ``rows``, which have a purchase month, at ``path`` as the catalog table ``name``.
 
-    Rows are shuffled by bucket first, so that each month and bucket is one
+    Rows must come partitioned by bucket, so that each month and bucket is one
     sorted file instead of one per writing task. A table of that name is an error.
     """
-    (rows.repartition(buckets, *KEY).write.format("parquet").options(**sinks.LOOKUP_OPTIONS)
+    (rows.write.format("parquet").options(**sinks.LOOKUP_OPTIONS)
      .partitionBy(sinks.MONTH_COLUMN).bucketBy(buckets, *KEY).sortBy(*KEY).saveAsTable(name, path=path))
 
 
 def write_purchase_buckets(purchases: DataFrame, items: DataFrame, prefix: str, path: str, buckets: int) -> None:
     """Store both tables as ``<prefix>_purchases`` and ``<prefix>_purchase_items``.
 
-    Items without a purchase go to the null month, as in the month layout.
+    Items without a purchase go to the null month, as in the month layout. They
+    meet their purchases bucket by bucket, so they are moved only once.
     """
+    purchases, items = purchases.repartition(buckets, *KEY), items.repartition(buckets, *KEY)
     headers = sinks.with_purchase_month(purchases.select(*schemas.PURCHASES.fieldNames()))
     write_bucketed(headers, f"{prefix}_purchases", f"{path}/purchases", buckets)
     write_bucketed(sinks.with_month_of_purchase(items, purchases), f"{prefix}_purchase_items",
