@@ -6,13 +6,14 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tillroll import schemas
 from tillroll.operators.selection import purchase_details, tenant_scan
 from tillroll.plans import erasure, layout, load_report, period_report, store_load
-from tillroll.plans.reports import FIRST_DAY, LAST_DAY, details
+from tillroll.plans.reports import FIRST_DAY, LAST_DAY, basket_store_comparison, details
 from tillroll.sources import buckets, sinks, tables
 
 
@@ -182,3 +183,36 @@ def test_the_number_of_buckets_follows_the_items(spark, root, monkeypatch):
     described = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE EXTENDED {prefix}_purchase_items").collect()}
     assert described["Num Buckets"] == "6"
     assert sorted(found.collect(), key=str) == sorted(details(spark, root).collect(), key=str)
+
+
+@pytest.fixture
+def moves(spark, monkeypatch):
+    """How often each stored table's rows are moved by a shuffle, without broadcasts of large tables, as they are written."""
+    seen, write = {}, DataFrameWriter.parquet
+
+    def parquet(self, path, *args, **kwargs):
+        plan = self._df._jdf.queryExecution().executedPlan().toString()
+        seen[os.path.basename(path)] = [line for line in plan.splitlines() if "Exchange " in line and "Broadcast" not in line]
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    yield seen
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_a_store_directory_too_large_to_broadcast_moves_no_items_again(spark, root, moves):
+    parts = tables.purchase_items(spark, root), tables.purchases(spark, root), tables.stores(spark, root)
+    first, last = (purchase_details(*parts, FIRST_DAY, LAST_DAY, stores_first=early) for early in (True, False))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = first._jdf.queryExecution().executedPlan().toString().splitlines()
+    by_store = next(i for i, line in enumerate(plan) if "Exchange hashpartitioning(store_id" in line)
+    assert not any("line_no" in line for line in plan[by_store:])
+    assert sorted(first.collect(), key=str) == sorted(last.collect(), key=str)
+
+
+def test_baskets_meet_stores_by_number(spark, root, moves):
+    plan = basket_store_comparison(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(user_id" in plan and "purchase_id" not in plan  # details are joined only once
+    assert "Exchange hashpartitioning(product" in plan
