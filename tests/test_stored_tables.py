@@ -202,6 +202,11 @@ def moves(spark, monkeypatch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
+def test_erasing_users_moves_no_purchases(spark, scratch, moves):
+    erasure.user_erasure(spark, os.path.join(data_dir(), "sf0.01"), scratch)
+    assert moves["purchases.parquet"] == moves["purchase_items.parquet"] == []
+
+
 def test_a_store_directory_too_large_to_broadcast_moves_no_items_again(spark, root, moves):
     parts = tables.purchase_items(spark, root), tables.purchases(spark, root), tables.stores(spark, root)
     first, last = (purchase_details(*parts, FIRST_DAY, LAST_DAY, stores_first=early) for early in (True, False))

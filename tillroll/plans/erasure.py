@@ -19,16 +19,28 @@ OWNED = ["contacts", "purchases", "purchase_items", "manifest", "store_submissio
 KEYED = {"receipt_pages": "receipt_id", "manual_entries": "source_key"}
 
 
-def erase_users(data: dict[str, DataFrame], users: DataFrame) -> dict[str, DataFrame]:
-    """All eight tables without the rows of ``users`` (distinct ``user_id``).
+def write_requests(spark: SparkSession, data: dict[str, DataFrame], path: str) -> tuple[DataFrame, DataFrame]:
+    """The users to erase, and the source keys of their manifest rows.
+
+    Both are written first. Spark then knows how few they are, and brings them
+    to the rows of the large tables instead of moving those.
+    """
+    requesters(data["contacts"]).write.parquet(f"{path}/users")
+    users = spark.read.schema("user_id string").parquet(f"{path}/users")
+    data["manifest"].join(users, "user_id", "left_semi").select("user_id", "source_key").distinct().write.parquet(
+        f"{path}/keys")
+    return users, spark.read.schema("user_id string, source_key string").parquet(f"{path}/keys")
+
+
+def erase_users(data: dict[str, DataFrame], users: DataFrame, keys: DataFrame) -> dict[str, DataFrame]:
+    """All eight tables without the rows of ``users`` (distinct ``user_id``) and of their source ``keys``.
 
     Receipt pages and typed-in lines go with their manifest row. Stores are
     shared and stay, but no longer name an erased contributor.
     """
     left = {name: data[name].join(users, "user_id", "left_anti") for name in OWNED}
-    keys = data["manifest"].join(users, "user_id", "left_semi").select("source_key").distinct()
     for name, column in KEYED.items():
-        left[name] = data[name].join(keys.withColumnRenamed("source_key", column), column, "left_anti")
+        left[name] = data[name].join(keys.select(F.col("source_key").alias(column)), column, "left_anti")
     erased = users.select(F.col("user_id").alias("added_by"), F.lit(True).alias("_erased"))
     left["stores"] = data["stores"].join(erased, "added_by", "left").withColumn(
         "added_by", F.when(F.col("_erased").isNull(), F.col("added_by")))
@@ -62,9 +74,9 @@ def user_erasure(spark: SparkSession, root: str, target_root: str | None = None)
     """Write all tables anew without the users who asked to be erased, and count what went."""
     target_root = target_root or new_run_dir(spark, "erasure")
     data = {name: tables.read_table(spark, root, name) for name in [*OWNED, *KEYED, "stores"]}
-    users = requesters(data["contacts"])
+    users, keys = write_requests(spark, data, new_run_dir(spark, "erasure-requests"))
     counts = []
-    for name, rows in erase_users(data, users).items():
+    for name, rows in erase_users(data, users, keys).items():
         write_table(rows, target_root, name)
         counts.append(_changes(name, data[name], tables.read_table(spark, target_root, name)))
     return reduce(DataFrame.unionByName, counts)
@@ -120,12 +132,8 @@ def erasure_after_loads(spark: SparkSession, root: str, target_root: str | None
 
     data = {name: tables.read_table(spark, loaded if name in ("purchases", "purchase_items") else root, name)
             for name in [*OWNED, *KEYED, "stores"]}
-    requesters(data["contacts"]).write.parquet(f"{run}/users")
-    users = spark.read.schema("user_id string").parquet(f"{run}/users")
-    data["manifest"].join(users, "user_id", "left_semi").select("user_id", "source_key").distinct().write.parquet(
-        f"{run}/keys")
-    keys = spark.read.schema("user_id string, source_key string").parquet(f"{run}/keys")
-    for name, rows in erase_users(data, users).items():
+    users, keys = write_requests(spark, data, run)
+    for name, rows in erase_users(data, users, keys).items():
         write_table(rows, target_root, name)
     records = [*erase_records(spark, loaded, LOAD_RECORDS, users, keys, target_root).values(),
                *erase_records(spark, stream, STREAM_RECORDS, users, keys, f"{target_root}/receipt_stream").values()]
