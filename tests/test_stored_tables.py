@@ -202,6 +202,12 @@ def moves(spark, monkeypatch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
+def test_items_move_once_to_be_stored_by_month(spark, root, moves):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    layout.purchase_items_month_layout(spark, root)
+    assert len(moves["purchase_items"]) == 2  # items and purchases, to meet each other
+
+
 def test_erasing_users_moves_no_purchases(spark, scratch, moves):
     erasure.user_erasure(spark, os.path.join(data_dir(), "sf0.01"), scratch)
     assert moves["purchases.parquet"] == moves["purchase_items.parquet"] == []

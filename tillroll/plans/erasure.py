@@ -65,9 +65,8 @@ def requesters(contacts: DataFrame) -> DataFrame:
 
 
 def write_table(rows: DataFrame, root: str, name: str) -> None:
-    months = [MONTH_COLUMN] if MONTH_COLUMN in rows.columns else []
-    (rows.hint("rebalance", *months) if months else rows).write.partitionBy(*months).parquet(
-        tables.table_path(root, name))
+    """Write a table anew. One with month folders is read month by month, so it keeps about as many files."""
+    rows.write.partitionBy(*[MONTH_COLUMN] if MONTH_COLUMN in rows.columns else []).parquet(tables.table_path(root, name))
 
 
 def user_erasure(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
