@@ -208,6 +208,12 @@ def test_items_move_once_to_be_stored_by_month(spark, root, moves):
     assert len(moves["purchase_items"]) == 2  # items and purchases, to meet each other
 
 
+def test_items_move_once_when_retries_are_removed(spark, root, scratch, moves):
+    layout.retried_load_cleanup(spark, root, scratch)
+    moved = [line for line in moves["purchase_items.parquet"] if any(x in line for x in ("line_no", "REPARTITION", "REBALANCE"))]
+    assert len(moved) == 1
+
+
 def test_erasing_users_moves_no_purchases(spark, scratch, moves):
     erasure.user_erasure(spark, os.path.join(data_dir(), "sf0.01"), scratch)
     assert moves["purchases.parquet"] == moves["purchase_items.parquet"] == []
