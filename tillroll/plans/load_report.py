@@ -36,7 +36,7 @@ def load_then_report(spark: SparkSession, root: str, target_root: str | None = N
 
     purchases = tables.purchases(spark, target_root)
     details = purchase_details(tables.purchase_items(spark, target_root), purchases, tables.stores(spark, root),
-                               FIRST_DAY, LAST_DAY)
+                               FIRST_DAY, LAST_DAY, stores_first=True)
     added = receipts.added().select("user_id", "purchase_date").unionByName(
         manual.added().select("user_id", "purchase_date"))
     counted = (
