@@ -42,7 +42,8 @@ class PriceHistory:
         items = sinks.read_items(self.spark, self.target.items)
         if months is not None:
             purchases, items = purchases.where(sinks.in_months(months)), items.where(sinks.in_months(months))
-        monthly_price_sums(purchase_details(items, purchases, self.stores, FIRST_DAY, LAST_DAY)).hint(
+        monthly_price_sums(purchase_details(items, purchases, self.stores, FIRST_DAY, LAST_DAY,
+                                            stores_first=True)).hint(
             "rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "month").parquet(self.prices)
 
