@@ -82,3 +82,12 @@ def test_stable_ids_are_repeatable_and_high(spark):
 
 def test_email_null_is_invalid(spark):
     assert _one(spark, checks.email_is_valid, None) is False
+
+
+def test_strip_text_knows_every_unicode_whitespace(spark):
+    from tillroll.functions.text import strip_text
+
+    letters = spark.createDataFrame([(chr(c),) for c in range(1, 0x10000) if not 0xD800 <= c < 0xE000], "c string")
+    stripped = letters.select((strip_text("c") == "").alias("a"), letters.c.rlike(r"(?U)^\s\z").alias("b"))
+    assert [tuple(r) for r in stripped.groupBy("a", "b").count().orderBy("a").collect()] == [
+        (False, False, 63462), (True, True, 25)]

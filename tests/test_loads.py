@@ -199,3 +199,36 @@ def test_purchases_loaded_before_there_was_a_register_are_known(spark, root, scr
     counts = _counts(spark, bare)
     load.manual_load(spark, manifest, entries, bare).run()
     assert _counts(spark, bare) == counts == _counts(spark, first)
+
+
+def test_resumed_load_reads_only_keys_that_lack_items(spark, scratch):
+    from tests import fixtures as fx
+    from tillroll import schemas
+
+    manifest = spark.createDataFrame(
+        [(key, "receipt", "u1", 1, fx.d("2025-03-04"), None, fx.PURCHASES[0][-1]) for key in ("whole", "half")],
+        schemas.MANIFEST)
+    pages = fx.pages(spark, [(key, 1, fx.GOLDEN_RECEIPT, None) for key in ("whole", "half")])
+    target = load.Target(scratch)
+    stopped = load.receipt_load(spark, manifest, pages, target)
+    stopped_rows = stopped._item_rows
+    half = stopped.plan().where("source_key = 'half'").first().purchase_id
+    stopped._item_rows = lambda keys: stopped_rows(keys).where((F.col("purchase_id") != half) | (F.col("line_no") == 2))
+    stopped.write_items()
+    assert sinks.read_items(spark, target.items).count() == 3
+
+    resumed, asked = load.receipt_load(spark, manifest, pages, target), []
+    rows = resumed._item_rows
+    resumed._item_rows = lambda keys: asked.extend(r.source_key for r in keys.collect()) or rows(keys)
+    resumed.run()
+    assert asked == ["half"]
+    state = load.load_state(spark, resumed.plan(), target).collect()
+    assert sorted((r.source_key, r.headers, r.items, r.expected_items) for r in state) == [
+        ("half", 1, 2, 2), ("whole", 1, 2, 2)]
+
+
+def test_typed_in_lines_are_not_numbered_before_they_are_written(spark, root, scratch, monkeypatch):
+    numbered = []
+    monkeypatch.setattr(load.batches, "number_within", lambda *args: numbered.append(args))
+    load.manual_load(spark, tables.manifest(spark, root), tables.manual_entries(spark, root), load.Target(scratch)).plan()
+    assert not numbered

@@ -112,3 +112,15 @@ def test_gross_too_large_for_money_is_a_bad_number(spark):
     items, status = _parse(spark, [("big", 1, block * 2, None), ("one", 1, block, None)])
     assert status["big"].status == "bad_number" and status["big"].gross_total is None
     assert status["one"].status == "ok" and status["one"].gross_total == D("99999999999999.99")
+
+
+def test_items_that_begin_where_the_last_one_ends(spark):
+    def block(description, total):
+        return f"{description} (Código: 7 ) Vl. Total\nQtde.:1 UN: UN Vl. Unit.: 5 {total}"
+
+    text = (block("A", "1") + block(" B", "2") + block("", "3") + block(" C", "4") + " D (Código: x (Código: 8"
+            + block(" E", "5") + "\n" + block("F", "6"))
+    items, _ = _parse(spark, [("r1", 1, text, None)])
+    assert [(r.line_no, r.description, r.line_total) for r in items] == [
+        (1, "A", D("1")), (2, "B", D("2")), (3, "Qtde.:1 UN: UN Vl. Unit.: 5 3 C", D("4")),
+        (4, "D (Código: x (Código: 8 E", D("5")), (5, "F", D("6"))]

@@ -16,13 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.functions.text import decimal_comma, strip_text
+from tillroll.functions.text import WHITESPACE, decimal_comma, strip_text
 
 CODE_LABEL = "(Código:"
-FIELDS = ["code", "quantity", "unit", "unit_price", "line_total"]
-#: White space before a unit, and the price's label after it.
-UNIT_EDGES, PRICE_LABEL = r"(?U)^\s+|\s*Vl\.\s*\z", r"(?U)Vl\.\s*\z"
-DIGITS, WORD, NUMBER = r"^\p{Nd}+\z", r"^[\p{L}\p{N}_]+\z", r"^[\p{Nd}.,]+\z"
+#: What stands between the labels inside a block, and the two amounts at its end.
+CODE, TITLE = r"(?U)^\s*\p{Nd}+\s*\z", r"(?U)^ Vl\.\s*Total\s*\n\z"
+QUANTITY, UNIT = r"^[\p{Nd}.,]+\z", r"(?U)^\s*[\p{L}\p{N}_]+\s*Vl\.\s*\z"
+AMOUNTS, TOTAL = r"^[\p{Nd}.,]+ [\p{Nd}.,]+", r"^[\p{Nd}.,]+"
 
 
 def receipt_text(pages: DataFrame) -> DataFrame:
@@ -49,50 +49,60 @@ def receipt_text(pages: DataFrame) -> DataFrame:
 
 
 def _read_fields(pieces: Column) -> Column:
-    """Cut what follows each code label at the labels inside a block; ``sound`` tells whether it is one."""
-    cuts = F.transform(pieces, lambda piece: F.struct(
-        piece.alias("whole"), F.split(piece, r"\)|Qtde\.:| UN:|Unit\.:", 5).alias("parts")))
+    """Cut what follows each code label at the labels inside a block; ``sound`` tells whether it is one.
+
+    ``amounts`` is a block's two amounts and all that follows them.
+    """
+    def up_to_labels(piece: Column) -> Column:
+        return F.struct(piece.alias("whole"), *[F.substring_index(piece, label, 1).alias(name) for name, label in (
+            ("code", ")"), ("title", "Qtde.:"), ("quantity", " UN:"), ("unit", "Unit.:"))])
+
+    def between_labels(cut: Column) -> Column:
+        def after(name: str, label: str, text: Column) -> Column:
+            return F.substr(text, F.length(cut[name]) + len(label) + 1)
 
-    def name_parts(cut: Column) -> Column:
-        code, title, quantity, unit, rest = (F.get(cut["parts"], F.lit(i)) for i in range(5))
-        labels = F.concat(code, F.lit(")"), title, F.lit("Qtde.:"), quantity, F.lit(" UN:"), unit, F.lit("Unit.:"))
         return F.struct(
-            cut["whole"].alias("whole"), strip_text(code).alias("code"), quantity.alias("quantity"),
-            F.regexp_replace(unit, UNIT_EDGES, "").alias("unit"),
-            F.split(F.regexp_replace(rest, r"(?U)^\s+", ""), " ", 2).alias("amounts"),
-            (cut["whole"].startswith(labels) & title.startswith(" Vl.") & title.endswith("\n") & unit.rlike(PRICE_LABEL)
-             & (strip_text(F.substring(title, 5, 1 << 30)) == "Total")).alias("labelled"))
+            cut["whole"].alias("whole"), cut["code"].alias("code"), after("code", ")", cut["title"]).alias("title"),
+            after("title", "Qtde.:", cut["quantity"]).alias("quantity"), after("quantity", " UN:", cut["unit"]).alias("unit"),
+            F.ltrim(after("unit", "Unit.:", cut["whole"]), F.lit(WHITESPACE)).alias("amounts"))
 
     def judge(block: Column) -> Column:
-        price, after = F.get(block["amounts"], F.lit(0)), F.get(block["amounts"], F.lit(1))
-        sound = (block["labelled"] & block["code"].rlike(DIGITS) & block["quantity"].rlike(NUMBER)
-                 & block["unit"].rlike(WORD) & price.rlike(NUMBER) & after.rlike(r"^[\p{Nd}.,]"))
-        return F.struct(*[block[c].alias(c) for c in ("whole", "code", "quantity", "unit")],
-                        price.alias("unit_price"), F.regexp_extract(after, r"^[\p{Nd}.,]*", 0).alias("line_total"),
-                        F.regexp_replace(after, r"^[\p{Nd}.,]*", "").alias("rest"),
-                        F.coalesce(sound, F.lit(False)).alias("sound"))
+        sound = (block["code"].rlike(CODE) & block["title"].rlike(TITLE) & block["quantity"].rlike(QUANTITY)
+                 & block["unit"].rlike(UNIT) & block["amounts"].rlike(AMOUNTS))
+        return F.struct(*[block[c].alias(c) for c in ("whole", "code", "quantity", "unit", "amounts")], sound.alias("sound"))
+
+    return F.transform(F.transform(F.transform(pieces, up_to_labels), between_labels), judge)
 
-    return F.transform(F.transform(cuts, name_parts), judge)
 
+def _last_line(text: Column) -> Column:
+    return F.substring_index(text, "\n", -1)
 
-def _with_descriptions(first: Column, pieces: Column) -> Column:
-    """The sound pieces, each with the description printed before its code label.
+
+def _is_item(piece: Column, line: Column) -> Column:
+    """Whether a block has a description: ``line``, which ends with the space before the code label."""
+    return piece["sound"] & line.endswith(" ") & (F.length(line) > 1)
+
+
+def _with_lines(first: Column, pieces: Column) -> Column:
+    """The items among the pieces, each with the ``line`` printed before its code label.
 
     It begins on the same line, after an earlier block that ends there. A label
-    that no block follows is part of the line.
+    that no block follows is part of the line. Earlier pieces are only gone
+    through where no line ends after the block before. No item is carried along,
+    as every step would copy all of them.
     """
-    def step(state: Column, piece: Column) -> Column:
-        line = state["line"]
-        sound = piece["sound"] & line.endswith(" ") & (F.length(line) > 1)
-        item = F.struct(F.substring(line, F.lit(1), F.length(line) - 1).alias("description"),
-                        *[piece[field].alias(field) for field in FIELDS])
-        after = F.when(sound, piece["rest"]).otherwise(F.concat(line, F.lit(CODE_LABEL), piece["whole"]))
-        return F.struct(F.substring_index(after, "\n", -1).alias("line"),
-                        F.when(sound, F.concat(state["items"], F.array(item))).otherwise(state["items"]).alias("items"))
+    def step(line: Column, piece: Column) -> Column:
+        return _last_line(F.when(_is_item(piece, line), F.regexp_replace(piece["amounts"], AMOUNTS, "")).otherwise(
+            F.concat(line, F.lit(CODE_LABEL), piece["whole"])))
+
+    def add_line(piece: Column, i: Column) -> Column:
+        before = F.get(pieces, i - 1)
+        ended = F.when(before["sound"], before["amounts"]).otherwise(before["whole"]).contains("\n")
+        line = F.when(ended, _last_line(before["whole"])).otherwise(
+            F.aggregate(F.slice(pieces, F.lit(1), i), _last_line(first), step))
+        return F.struct(line.alias("line"), *[piece[c].alias(c) for c in ("code", "quantity", "unit", "amounts", "sound")])
 
-    start = F.struct(F.substring_index(first, "\n", -1).alias("line"), F.array().cast(
-        f"array<struct<description:string,{','.join(f'{field}:string' for field in FIELDS)}>>").alias("items"))
-    return F.aggregate(pieces, start, step, lambda state: state["items"])
+    return F.filter(F.transform(pieces, add_line), lambda piece: _is_item(piece, piece["line"]))
 
 
 def receipt_items(texts: DataFrame) -> DataFrame:
@@ -106,17 +116,19 @@ def receipt_items(texts: DataFrame) -> DataFrame:
     """
     parts = texts.where(F.col("text").contains(CODE_LABEL)).select(
         "receipt_id", F.split("text", r"\(Código:").alias("parts"))
-    first, pieces = F.get("parts", F.lit(0)), F.slice("parts", F.lit(2), F.size("parts"))
-    blocks = parts.select("receipt_id", F.posexplode(_with_descriptions(first, _read_fields(pieces))).alias("pos", "block"))
+    pieces = parts.select("receipt_id", F.get("parts", F.lit(0)).alias("first"),
+                          _read_fields(F.slice("parts", F.lit(2), F.size("parts"))).alias("pieces"))
+    blocks = pieces.select("receipt_id", F.posexplode(_with_lines(F.col("first"), F.col("pieces"))).alias("pos", "block"))
+    amounts = F.split("block.amounts", " ", 2)
     return blocks.select(
         "receipt_id",
         (F.col("pos") + 1).cast("int").alias("line_no"),
-        F.col("block.code").alias("code"),
-        strip_text("block.description").alias("description"),
+        strip_text("block.code").alias("code"),
+        strip_text("block.line").alias("description"),
         decimal_comma("block.quantity", schemas.QUANTITY).alias("quantity"),
-        F.col("block.unit").alias("unit"),
-        decimal_comma("block.unit_price", schemas.PRICE).alias("unit_price"),
-        decimal_comma("block.line_total", schemas.MONEY).alias("line_total"),
+        strip_text(F.substring_index("block.unit", "Vl.", 1)).alias("unit"),
+        decimal_comma(F.get(amounts, F.lit(0)), schemas.PRICE).alias("unit_price"),
+        decimal_comma(F.regexp_extract(F.get(amounts, F.lit(1)), TOTAL, 0), schemas.MONEY).alias("line_total"),
     )
 
 

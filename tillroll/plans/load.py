@@ -190,7 +190,6 @@ class PurchaseLoad:
     def write_items(self) -> None:
         self.pending().write.mode("overwrite").parquet(self._pending_path)
         pending = self.added()
-        rows = self._item_rows(pending)
         begun = self.register.begun(pending)
         months = self.register.months(begun)
         columns = ["purchase_id", "line_no"]
@@ -198,11 +197,27 @@ class PurchaseLoad:
             stored = sinks.read_items(self.spark, self.target.items).where(sinks.in_months(months)).join(
                 begun, "purchase_id", "left_semi")
             stored.select(*columns).write.mode("overwrite").parquet(f"{self._saved_path}/part=earlier")
-            rows = rows.join(self.spark.read.parquet(f"{self._saved_path}/part=earlier"), columns, "left_anti")
+            earlier = self.spark.read.parquet(f"{self._saved_path}/part=earlier")
+            rows = self._item_rows(self._unfinished(pending, earlier)).join(earlier, columns, "left_anti")
+        else:
+            rows = self._item_rows(pending)
         self.register.begin(pending, self.run_id)
         rows.write.mode("overwrite").parquet(f"{self._saved_path}/part=now")
         sinks.append_items(self.spark.read.schema(rows.schema).parquet(f"{self._saved_path}/part=now"), self.target.items)
 
+    def _unfinished(self, pending: DataFrame, earlier: DataFrame) -> DataFrame:
+        """The pending keys that lack items. Lines are numbered from 1, so the others have all lines up to their last.
+
+        They are written, so that Spark knows how few they are before it joins them with all items.
+        """
+        lines = earlier.distinct().groupBy("purchase_id").agg(
+            F.count(F.lit(1)).alias("_lines"), F.min("line_no").alias("_first"), F.max("line_no").alias("_last"))
+        whole = (F.col("_lines") == F.col("items")) & (F.col("_first") == 1) & (F.col("_last") == F.col("items"))
+        path = f"{self.run_dir}/unfinished"
+        pending.join(lines, "purchase_id", "left").where(~F.coalesce(whole, F.lit(False))).select(
+            *pending.columns).write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(pending.schema).parquet(path)
+
     # Step 3
     def write_headers(self) -> None:
         path = f"{self.run_dir}/headers-{uuid.uuid4().hex}"
@@ -285,9 +300,8 @@ def receipt_load(spark: SparkSession, manifest: DataFrame, pages: DataFrame, tar
 def manual_load(spark: SparkSession, manifest: DataFrame, entries: DataFrame, target: Target,
                 run_dir: str | None = None) -> PurchaseLoad:
     """A load of the manifest's typed-in batches into ``target``; bad lines are quarantined."""
-    lines = batches.accepted_manual_lines(manifest, entries)
-
     def rows(pending: DataFrame) -> DataFrame:
+        lines = batches.accepted_manual_lines(manifest, entries)  # numbering them starts jobs, so not before they are needed
         keys = pending.select("source_key", "purchase_id", "user_id", "purchase_date")
         return lines.join(keys, "source_key").select("purchase_id", "user_id", "purchase_date", *batches.ITEM_FIELDS)
 
